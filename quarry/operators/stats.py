@@ -72,12 +72,11 @@ def percent_where(predicate: Column) -> Column:
 def argmax_rows(df: DataFrame, by: str, partition: list[str] | None = None) -> DataFrame:
     """All rows at the maximum of `by` (per partition key if given), ties kept.
 
-    The maximum is a one-row (or one-row-per-key) aggregate joined back, so
-    no value travels through the driver.
+    The overall maximum is a scalar subquery and a per-key maximum an
+    aggregate joined back on the key, so no value travels through Python.
     """
     keys = partition or []
     if keys:
         peaks = df.groupBy(*keys).agg(F.max(by).alias("_peak"))
         return df.join(peaks, keys).filter(F.col(by) == F.col("_peak")).drop("_peak")
-    peak = df.agg(F.max(by).alias("_peak"))
-    return df.join(F.broadcast(peak), F.col(by) == F.col("_peak")).drop("_peak")
+    return df.filter(F.col(by) == df.agg(F.max(by)).scalar())

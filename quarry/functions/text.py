@@ -1,14 +1,13 @@
 """Tokenisers as Column expressions, plus the hashed-slot function."""
 
-from __future__ import annotations
-
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import WHITESPACE_CLASS, _col
 
 
-def whitespace_tokens(c: Column | str) -> Column:
+def whitespace_tokens(c: "Column | str") -> Column:
     """Lower-case, then split at each single whitespace character.
 
     Empty tokens before or between separators stay; trailing ones are
@@ -21,12 +20,12 @@ def whitespace_tokens(c: Column | str) -> Column:
              .otherwise(F.split(stripped, WHITESPACE_CLASS)))
 
 
-def word_char_tokens(c: Column | str) -> Column:
+def word_char_tokens(c: "Column | str") -> Column:
     """Lower-case, then keep runs of ASCII letters, digits and `_`."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit("[a-zA-Z0-9_]+"), 0)
 
 
-def unicode_word_tokens(c: Column | str) -> Column:
+def unicode_word_tokens(c: "Column | str") -> Column:
     """Lower-case, then keep maximal runs of Unicode letters, digits and `_`."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit("[\\p{L}\\p{Nd}_]+"), 0)
 
@@ -65,8 +64,6 @@ def hashed_slot_udf(num_slots: int):
     """Pandas UDF giving each term's slot among `num_slots`: the non-negative
     remainder of its MurmurHash3 (seed 42) of UTF-8 bytes.  These are the
     slots MLlib's HashingTF uses.  Meant for distinct terms only."""
-    import pandas as pd
-
     @F.pandas_udf("int")
     def slot(terms: pd.Series) -> pd.Series:
         return terms.map(lambda t: murmur3_x86_32(t.encode("utf-8")) % num_slots)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import fixed_decimals, safe_ratio
-from quarry.operators.stats import pearson, profile_long, profile_text
+from quarry.operators.stats import argmax_rows, pearson, profile_long, profile_text
 from quarry.session import table
 
 PRICE_COLUMNS = ["Open", "High", "Low", "Close", "Volume", "Adj_Close"]
@@ -127,14 +127,8 @@ GROUP BY d.ticker
 # ------------------------------------------------------------------ peak days
 def peak_days(prices: DataFrame, value: str = "High") -> DataFrame:
     """Every (ticker, Date) at the ticker's largest value, ties kept."""
-    peaks = prices.groupBy("ticker").agg(F.max(value).alias("_peak"))
     days = prices.select("ticker", "Date", value)
-    # One row per ticker on the right: the join key is unique there, and the
-    # table is as small as the number of tickers.
-    return (days.join(peaks, "ticker")
-                .filter(F.col(value) == F.col("_peak"))
-                .select("ticker", "Date", value)
-                .dropDuplicates(["ticker", "Date"]))
+    return argmax_rows(days, value, ["ticker"]).dropDuplicates(["ticker", "Date"])
 
 
 def price_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Tokenisers as Column expressions, plus the hashed-slot function."""
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from quarry.functions.scalar import WHITESPACE_CLASS, _col
 
@@ -63,9 +67,14 @@ def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
 def hashed_slot_udf(num_slots: int):
     """Pandas UDF giving each term's slot among `num_slots`: the non-negative
     remainder of its MurmurHash3 (seed 42) of UTF-8 bytes.  These are the
-    slots MLlib's HashingTF uses.  Meant for distinct terms only."""
-    @F.pandas_udf("int")
+    slots MLlib's HashingTF uses.  Meant for distinct terms only.
+
+    The hash travels with the function to the Python workers, so they need
+    not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def slot(terms: pd.Series) -> pd.Series:
         return terms.map(lambda t: murmur3_x86_32(t.encode("utf-8")) % num_slots)
 
-    return slot
+    return F.pandas_udf(slot, IntegerType())

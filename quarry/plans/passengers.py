@@ -235,7 +235,7 @@ def survival_model(spark: SparkSession, data_dir: str, train_share: float = 0.7,
     stages = category_stages(SURVIVAL_CATEGORIES) + [
         assemble(SURVIVAL_NUMERIC, encoded_names(SURVIVAL_CATEGORIES)),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
-                           maxIter=500, tol=1e-10),
+                           maxIter=200, tol=1e-8),
     ]
     model = fit_pipeline(stages, usable.filter(F.col("side") == "train"))
     return model, usable

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, even one holding spaces, parentheses,
+    dots or backticks; the name is never parsed as an expression."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def day_of_month(c: Column | str) -> Column:

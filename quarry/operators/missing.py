@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.scalar import column as named
+
 
 def drop_any(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Drop rows with a null (or NaN) in any of `subset` (default: all columns)."""
@@ -39,6 +41,6 @@ def impute_mean(df: DataFrame, column: str, flag: str | None = None) -> DataFram
     and hands the value to every task, so nothing is collected by the caller
     and integer columns are not truncated the way `na.fill` would.
     """
-    mean: Column = df.agg(F.avg(column)).scalar()
-    out = df.withColumn(flag, F.col(column).isNull()) if flag else df
-    return out.withColumn(column, F.coalesce(F.col(column).cast("double"), mean))
+    mean: Column = df.agg(F.avg(named(column))).scalar()
+    out = df.withColumn(flag, named(column).isNull()) if flag else df
+    return out.withColumn(column, F.coalesce(named(column).cast("double"), mean))

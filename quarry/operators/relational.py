@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.functions.scalar import column
+
 
 def where_equal(df: DataFrame, conditions: list[tuple[str, object]] | None = None) -> DataFrame:
     """AND of `column == value` conditions; values are literals, never SQL
@@ -15,13 +17,13 @@ def where_equal(df: DataFrame, conditions: list[tuple[str, object]] | None = Non
     matches; no conditions keeps every row."""
     if not conditions:
         return df
-    test: Column = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in conditions])
+    test: Column = reduce(lambda a, b: a & b, [column(c) == F.lit(v) for c, v in conditions])
     return df.filter(test)
 
 
-def lookup(df: DataFrame, column: str, value, fields: list[str]) -> DataFrame:
-    """Rows where `column` equals `value`, projected to `fields`."""
-    return df.filter(F.col(column) == F.lit(value)).select(*fields)
+def lookup(df: DataFrame, key: str, value, fields: list[str]) -> DataFrame:
+    """Rows where column `key` equals `value`, projected to `fields`."""
+    return df.filter(column(key) == F.lit(value)).select(*[column(f) for f in fields])
 
 
 def top_ranked(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
@@ -43,13 +45,13 @@ def union_by_position(left: DataFrame, right: DataFrame, as_text: bool = False)
     and an all-text table gives an all-text result instead of a failed cast.
     """
     if as_text:
-        left = left.select([F.col(c).cast("string").alias(c) for c in left.columns])
-        right = right.select([F.col(c).cast("string").alias(c) for c in right.columns])
+        left = left.select([column(c).cast("string").alias(c) for c in left.columns])
+        right = right.select([column(c).cast("string").alias(c) for c in right.columns])
     return left.union(right)
 
 
 def cast_to(df: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     """Select columns by position and convert each to the requested type;
     a value that does not convert becomes null."""
-    return df.select([F.col(src).try_cast(t).alias(name)
+    return df.select([column(src).try_cast(t).alias(name)
                       for src, (name, t) in zip(df.columns, schema)])

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from quarry.functions.scalar import fixed_decimals
+from quarry.functions.scalar import column, fixed_decimals
 
 STATISTICS = ["count", "mean", "stddev", "min", "max"]
 
 
 def _stat(name: str, c: str) -> Column:
-    x = F.col(c).cast("double")
-    return {"count": F.count(c).cast("double"), "mean": F.avg(x), "stddev": F.stddev_samp(x),
+    x = column(c).cast("double")
+    return {"count": F.count(column(c)).cast("double"), "mean": F.avg(x), "stddev": F.stddev_samp(x),
             "min": F.min(x), "max": F.max(x)}[name]
 
 
@@ -25,10 +25,10 @@ def profile_long(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     aggs = []
     for c in cols:
-        x = F.col(c).cast("double")
-        aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"),
+        x = column(c).cast("double")
+        aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(column(c)).alias("n"),
                              F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
-                             F.min(x).alias("min"), F.max(x).alias("max")).alias(c))
+                             F.min(x).alias("min"), F.max(x).alias("max")))
     return (df.agg(F.array(*aggs).alias("_p"))
               .select(F.inline("_p")))
 
@@ -39,7 +39,7 @@ def profile_text(df: DataFrame, cols: list[str], digits: int = 2) -> DataFrame:
     aggs = [_stat(s, c).alias(f"{s}|{c}") for s in STATISTICS for c in cols]
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(s).alias("summary"),
-                     *[fixed_decimals(F.col(f"`{s}|{c}`"), digits).alias(c) for c in cols])
+                     *[fixed_decimals(column(f"{s}|{c}"), digits).alias(c) for c in cols])
             for s in STATISTICS]
     return one.select(F.inline(F.array(*rows)))
 
@@ -50,15 +50,16 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def group_mean(df: DataFrame, keys: list[str]) -> DataFrame:
     """Mean of every numeric column per key, the way `groupBy().mean()` does."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"avg({c})") for c in numeric_columns(df)])
+    return df.groupBy(*[column(k) for k in keys]).agg(
+        *[F.avg(column(c)).alias(f"avg({c})") for c in numeric_columns(df)])
 
 
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation over rows where both are non-null; null with fewer
     than two such rows or a constant side (instead of a division error)."""
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xs = F.when(both, F.col(x).cast("double"))
-    ys = F.when(both, F.col(y).cast("double"))
+    both = column(x).isNotNull() & column(y).isNotNull()
+    xs = F.when(both, column(x).cast("double"))
+    ys = F.when(both, column(y).cast("double"))
     denom = F.stddev_samp(xs) * F.stddev_samp(ys)
     return F.when(denom > 0, F.try_divide(F.covar_samp(xs, ys), denom))
 
@@ -77,6 +78,6 @@ def argmax_rows(df: DataFrame, by: str, partition: list[str] | None = None) -> D
     """
     keys = partition or []
     if keys:
-        peaks = df.groupBy(*keys).agg(F.max(by).alias("_peak"))
-        return df.join(peaks, keys).filter(F.col(by) == F.col("_peak")).drop("_peak")
-    return df.filter(F.col(by) == df.agg(F.max(by)).scalar())
+        peaks = df.groupBy(*[column(k) for k in keys]).agg(F.max(column(by)).alias("_peak"))
+        return df.join(peaks, keys).filter(column(by) == F.col("_peak")).drop("_peak")
+    return df.filter(column(by) == df.agg(F.max(column(by))).scalar())

@@ -1,14 +1,16 @@
 """Model-quality metrics as aggregations over scored tables.
 
 All of them aggregate per distinct score or per (label, prediction) pair
-first, so the only rows that reach a window are one per distinct score.
+first; running sums over the distinct scores are computed per range
+partition, so no step funnels the scores through a single task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from quarry.operators.ordering import running_totals
 
 
 def _per_score(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -19,18 +21,18 @@ def _per_score(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _running(per_score: DataFrame) -> DataFrame:
-    """Cumulative positives and negatives at or above each score.
+    """Cumulative positives (tp) and negatives (fp) at or above each
+    distinct score, with the totals P and N.
 
-    One row per distinct score reaches this window.  With a continuous score
-    over a huge table, round the score first to bound that row count.
+    The running sums are distributed (range partitions plus offsets), so a
+    continuous score with as many distinct values as rows still spreads over
+    all tasks; the totals are scalar subqueries.
     """
-    w = Window.orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = Window.partitionBy(F.lit(1))
-    return (per_score
-            .withColumn("tp", F.sum("pos").over(w))
-            .withColumn("fp", F.sum("neg").over(w))
-            .withColumn("P", F.sum("pos").over(totals))
-            .withColumn("N", F.sum("neg").over(totals)))
+    run = running_totals(per_score, [F.col("s").desc()], ["pos", "neg"])
+    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return (run.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
+               .withColumn("P", totals.select("P").scalar())
+               .withColumn("N", totals.select("N").scalar()))
 
 
 def auc(df: DataFrame, score: str, label: str) -> DataFrame:

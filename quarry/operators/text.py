@@ -11,9 +11,9 @@ import zipfile
 from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.functions.text import hashed_slot_udf
+from quarry.operators.ordering import distributed_rank
 
 
 @functools.lru_cache(maxsize=1)
@@ -39,25 +39,6 @@ def bigrams(df: DataFrame, tokens: str, output: str, n: int = 2) -> DataFrame:
     return NGram(n=n, inputCol=tokens, outputCol=output).transform(df)
 
 
-def distributed_rank(df: DataFrame, order: list, name: str, base: int = 0) -> DataFrame:
-    """Dense 0- or 1-based position of each row in `order` (which must be a
-    total order), without funnelling the table through one task.
-
-    Rows are range-partitioned by the order; each range numbers its own rows,
-    and a running offset per range (one row per range) shifts the numbers.
-    """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per range partition: small by construction.
-    return (local.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
-                 .withColumn(name, (F.col("_offset") + F.col("_local") - 1 + base).cast("int"))
-                 .drop("_range", "_local", "_offset"))
-
-
 def term_statistics(df: DataFrame, tokens: str) -> DataFrame:
     """Per distinct term: n_docs (rows containing it) and n_total
     (occurrences).  Each row contributes each of its distinct terms once,

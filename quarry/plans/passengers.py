@@ -92,7 +92,7 @@ def passengers_selected(spark: SparkSession, data_dir: str, sex: str = "female",
     passengers(spark, data_dir).createOrReplaceTempView("passengers")
     return spark.sql(
         """SELECT PassengerId AS id, Name AS name, Age * 2 AS age_doubled,
-                  concat(Name, ', class ', CAST(Pclass AS STRING)) AS label,
+                  format_string('%s, class %d', Name, Pclass) AS label,
                   power(Fare, 2) AS fare_squared
            FROM passengers WHERE Sex = :sex AND Age > :min_age""",
         args={"sex": sex, "min_age": min_age})
@@ -114,6 +114,15 @@ def passengers_matching(spark: SparkSession, data_dir: str,
     return relational.where_equal(passengers(spark, data_dir), conds).select("PassengerId", "Name", "Fare")
 
 
+def passengers_where(spark: SparkSession, data_dir: str,
+                     predicate: str = "Survived = 1 AND Age < 18") -> DataFrame:
+    """Passengers matching a SQL predicate written by the caller (by default
+    the children who survived)."""
+    return passengers(spark, data_dir).filter(predicate).select("PassengerId", "Name", "Age", "Pclass")
+
+
+PASSENGERS_WHERE_SQL = "SELECT PassengerId, Name, Age, Pclass FROM passengers WHERE Survived = 1 AND Age < 18"
+
 PASSENGERS_MATCHING_SQL = """
 SELECT PassengerId, Name, Fare FROM passengers WHERE Pclass = 1 AND Embarked = 'C' AND Sex = 'female'
 """

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import fixed_decimals, safe_ratio
+from quarry.operators.relational import lookup
 from quarry.operators.stats import argmax_rows, pearson, profile_long, profile_text
 from quarry.session import table
 
@@ -265,3 +266,16 @@ def report(prices: DataFrame) -> DataFrame:
 def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full daily price report per ticker, as (ticker, section, period, metric, value)."""
     return report(daily_prices(spark, data_dir))
+
+
+def price_low_lookup(spark: SparkSession, data_dir: str, low: float | None = None) -> DataFrame:
+    """Point lookup: the ticker, date and prices of the days whose Low equals
+    `low` (by default the lowest Low in the table)."""
+    prices = daily_prices(spark, data_dir)
+    value = F.lit(low) if low is not None else prices.agg(F.min("Low")).scalar()
+    return lookup(prices, "Low", value, ["ticker", "Date", "Open", "Low", "Close"]).dropDuplicates(["ticker", "Date"])
+
+
+PRICE_LOW_LOOKUP_SQL = """
+SELECT DISTINCT ticker, Date, Open, Low, Close FROM stock_days WHERE Low = (SELECT min(Low) FROM stock_days)
+"""

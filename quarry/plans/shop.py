@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import email_domain
-from quarry.operators import metrics, missing
+from quarry.operators import metrics, missing, stats
 from quarry.operators.features import assemble
 from quarry.operators.split import side_by_key
 from quarry.session import table
@@ -83,3 +83,15 @@ SELECT CASE WHEN strpos(Email, '@') > 0 THEN nullif(lower(substr(Email, strpos(E
        count(*) AS n
 FROM (SELECT DISTINCT Email FROM shop_customers) GROUP BY 1
 """
+
+
+def shop_spend_by_avatar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every numeric customer figure per Avatar colour, one row per
+    distinct customer (repeated rows are copies)."""
+    return stats.group_mean(customers(spark, data_dir).dropDuplicates(["Email"]), ["Avatar"])
+
+
+SHOP_SPEND_BY_AVATAR_SQL = """
+SELECT Avatar, """ + ", ".join(f'avg({c}) AS "avg({c})"' for c in USAGE + [LABEL]) + """
+FROM (SELECT DISTINCT ON (Email) * FROM shop_customers) GROUP BY Avatar
+"""

@@ -1,8 +1,9 @@
 """Model-quality metrics as aggregations over scored tables.
 
 All of them aggregate per distinct score or per (label, prediction) pair
-first; running sums over the distinct scores are computed per range
-partition, so no step funnels the scores through a single task.
+first.  Running sums over the distinct scores use one ordered window when
+there are at most `WINDOW_LIMIT` of them, and per-range sums with offsets
+beyond that, so no step funnels an unbounded table through a single task.
 """
 
 from __future__ import annotations
@@ -10,24 +11,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
 from quarry.operators.ordering import running_totals
+from quarry.session import ensure_checkpoint_dir
+
+# Distinct scores that one task orders and sums without strain.
+WINDOW_LIMIT = 1_000_000
 
 
 def _per_score(df: DataFrame, score: str, label: str) -> DataFrame:
+    """Positives and negatives per distinct score, written once as a
+    reliable checkpoint: the scored rows are read a single time and later
+    steps start from the small per-score table."""
+    ensure_checkpoint_dir(df.sparkSession)
     return (df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
               .groupBy(F.col(score).cast("double").alias("s"))
               .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                   F.count_if(F.col(label) != 1).alias("neg")))
+                   F.count_if(F.col(label) != 1).alias("neg"))
+              .checkpoint(eager=True))
 
 
 def _running(per_score: DataFrame) -> DataFrame:
     """Cumulative positives (tp) and negatives (fp) at or above each
     distinct score, with the totals P and N.
 
-    The running sums are distributed (range partitions plus offsets), so a
-    continuous score with as many distinct values as rows still spreads over
-    all tasks; the totals are scalar subqueries.
+    Up to `WINDOW_LIMIT` distinct scores one ordered window does it; a
+    continuous score with more distinct values (up to one per row) gets
+    per-range sums with offsets instead, spread over all tasks.
     """
+    if per_score.count() <= WINDOW_LIMIT:
+        upto = Window.orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        everything = Window.partitionBy()
+        return per_score.select("*", F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"),
+                                F.sum("pos").over(everything).alias("P"), F.sum("neg").over(everything).alias("N"))
     run = running_totals(per_score, [F.col("s").desc()], ["pos", "neg"])
     totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (run.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
@@ -73,11 +90,17 @@ def classification_quality(df: DataFrame, label: str, prediction: str) -> DataFr
     """accuracy, weighted F1 (per-class F1 weighted by true class size) and
     hard-label AUC (mean of per-class recall for two classes), in one row."""
     pairs = _pairs(df, label, prediction)
-    actual = pairs.groupBy(F.col("y").alias("c")).agg(F.sum("count").alias("actual"))
-    predicted = pairs.groupBy(F.col("p").alias("c")).agg(F.sum("count").alias("predicted"))
-    hits = pairs.filter(F.col("y") == F.col("p")).select(F.col("y").alias("c"), F.col("count").alias("tp"))
-    per_class = (actual.join(predicted, "c", "full").join(hits, "c", "full")
-                       .na.fill(0, ["actual", "predicted", "tp"]))
+    # Each (label, prediction) count adds to its label's class and to its
+    # prediction's class: one aggregation gives every per-class figure.
+    n = F.col("count")
+    zero = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("y").alias("c"), n.alias("actual"), zero.alias("predicted"),
+                 F.when(F.col("y") == F.col("p"), n).otherwise(zero).alias("tp")),
+        F.struct(F.col("p").alias("c"), zero.alias("actual"), n.alias("predicted"), zero.alias("tp")))
+    per_class = (pairs.select(F.inline(sides)).groupBy("c")
+                      .agg(F.sum("actual").alias("actual"), F.sum("predicted").alias("predicted"),
+                           F.sum("tp").alias("tp")))
     prec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted")), F.lit(0.0))
     rec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("actual")), F.lit(0.0))
     f1 = F.coalesce(F.try_divide(2 * prec * rec, prec + rec), F.lit(0.0))

@@ -24,6 +24,16 @@ def _configured_base(spark: SparkSession) -> str | None:
         return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder (see `work_dir`)."""
+    if not spark.sparkContext.getCheckpointDir():
+        base = _configured_base(spark)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
+        else:
+            work_dir(spark, "checkpoint")
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables, sinks and stream checkpoints written by a job.
 

@@ -69,3 +69,17 @@ def test_zero_divisor_and_constant_columns(spark):
     from quarry.functions.scalar import safe_ratio
     assert [r.q for r in df.select(safe_ratio("a", "b").alias("q")).collect()] == [None, None]
     assert df.agg(stats.pearson("a", "b").alias("r")).first().r is None
+
+
+def test_distributed_running_sums_equal_the_window(spark, sf_small, monkeypatch):
+    from quarry.plans import passengers as P
+    df = P.passengers(spark, sf_small)
+    small_auc = metrics.auc(df, "Fare", "Survived").first()
+    small_curve = sorted(tuple(r) for r in metrics.curves(df, "Fare", "Survived").collect() if r.threshold is not None)
+    monkeypatch.setattr(metrics, "WINDOW_LIMIT", 0)
+    big_auc = metrics.auc(df, "Fare", "Survived").first()
+    big_curve = sorted(tuple(r) for r in metrics.curves(df, "Fare", "Survived").collect() if r.threshold is not None)
+    assert math.isclose(small_auc.auc, big_auc.auc, rel_tol=1e-12) and small_auc.n_pos == big_auc.n_pos
+    assert len(small_curve) == len(big_curve)
+    for a, b in zip(small_curve, big_curve):
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a, b))

@@ -58,6 +58,14 @@ def feed_keyword_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.hourly_keyword_counts(spark, out)
 
 
+def feed_keyword_hourly_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword mentions per creation hour for the hours a seven-hour
+    watermark has closed, as a live windowed aggregation emits them."""
+    out = work_dir(spark, "feed-live-hours")
+    feed.live_hourly_keyword_counts(_source(spark, data_dir), out)
+    return feed.closed_hourly_keyword_counts(spark, out)
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay per hour of receipt: count, largest delay, late count."""
     out = work_dir(spark, "feed-lateness")
@@ -72,7 +80,7 @@ def feed_daily_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.daily_authors(spark, out)
 
 
-# Reference answers over the stored feed table.  A good payload is one JSON
+# Expected answers in DuckDB SQL over the stored feed table.  A good payload is one JSON
 # object whose text is a JSON string.
 _OBJECT = "coalesce(json_type(j) = 'OBJECT', false)"
 # `f` holds the feed with `j`, the payload where it is valid JSON.

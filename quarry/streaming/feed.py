@@ -241,6 +241,50 @@ def hourly_keyword_counts(spark: SparkSession, out: str) -> DataFrame:
             .groupBy("hour_start", "keyword").agg(F.sum("n").alias("n")))
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(ntz: Column) -> Column:
+    """A zone-less timestamp as the instant with that UTC wall time (event
+    times for watermarks must be instants)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ntz))
+
+
+def as_wall_time(instant: Column) -> Column:
+    """The UTC wall time of an instant, as a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def live_hourly_keyword_counts(stream: DataFrame, out: str, lateness: str = "7 hours",
+                               keywords: tuple[str, ...] = KEYWORDS) -> None:
+    """Keyword mentions per creation hour, emitted as each hour closes.
+
+    A watermark of `lateness` on creation time bounds the state: redelivered
+    copies are dropped within it (a copy carries its first delivery's
+    creation time) and an hour's counts are appended once the watermark
+    passes its end, after which no message of that hour can still arrive.
+    """
+    good = (parse_payload(stream)
+            .filter(F.col("is_object") & F.col("id").isNotNull() & F.col("text").isNotNull()
+                    & F.col("created_at").isNotNull())
+            .withColumn("created", as_instant(F.col("created_at"))))
+    firsts = good.withWatermark("created", lateness).dropDuplicatesWithinWatermark(["id"])
+    mentions = firsts.select("created", F.explode(matched_keywords(F.col("text"), keywords)).alias("keyword"))
+    counts = (mentions.groupBy(F.window("created", "1 hour"), "keyword").count()
+              .select(as_wall_time(F.col("window.start")).alias("hour_start"), "keyword", F.col("count").alias("n")))
+    query = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/closed_hours")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def closed_hourly_keyword_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Hours appended so far by `live_hourly_keyword_counts` (the file sink
+    keeps a log, so only committed files are read)."""
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/closed_hours")
+
+
 LATENESS_SCHEMA = "hour_start TIMESTAMP_NTZ, n BIGINT, max_delay BIGINT, n_late BIGINT"
 
 

@@ -101,3 +101,14 @@ def test_dedup_and_keywords_across_batches(spark, scratch_dir):
     hourly = sorted((str(r.hour_start), r.keyword, r.n) for r in feed.hourly_keyword_counts(spark, out).collect())
     assert hourly == [("2024-03-01 00:00:00", "data", 1), ("2024-03-01 00:00:00", "python", 1),
                       ("2024-03-01 00:00:00", "spark", 1)]
+
+
+def test_live_hours_equal_final_counts_of_closed_hours(spark, sf_small):
+    live = {(str(r.hour_start), r.keyword): r.n for r in P.feed_keyword_hourly_closed(spark, sf_small).collect()}
+    final = {(str(r.hour_start), r.keyword): r.n for r in P.feed_keyword_hourly(spark, sf_small).collect()}
+    assert live and set(live) <= set(final)
+    assert all(final[k] == n for k, n in live.items())
+    latest = max(r.created_at for r in P.feed_parsed(spark, sf_small).collect() if r.created_at is not None)
+    import datetime as dt
+    closed = latest - dt.timedelta(hours=8)
+    assert all(k in live for k in final if dt.datetime.fromisoformat(k[0]) < closed)

@@ -81,15 +81,17 @@ def curves(df: DataFrame, score: str, label: str) -> DataFrame:
     return start.unionByName(points)
 
 
-def _pairs(df: DataFrame, label: str, prediction: str) -> DataFrame:
+def _pairs(df: DataFrame, label: str, prediction: str, weight: str | None = None) -> DataFrame:
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
     return (df.groupBy(F.col(label).cast("double").alias("y"), F.col(prediction).cast("double").alias("p"))
-              .count())
+              .agg(n.alias("count")))
 
 
-def classification_quality(df: DataFrame, label: str, prediction: str) -> DataFrame:
+def classification_quality(df: DataFrame, label: str, prediction: str, weight: str | None = None) -> DataFrame:
     """accuracy, weighted F1 (per-class F1 weighted by true class size) and
-    hard-label AUC (mean of per-class recall for two classes), in one row."""
-    pairs = _pairs(df, label, prediction)
+    hard-label AUC (mean of per-class recall for two classes), in one row.
+    With `weight`, each row counts that many times."""
+    pairs = _pairs(df, label, prediction, weight)
     # Each (label, prediction) count adds to its label's class and to its
     # prediction's class: one aggregation gives every per-class figure.
     n = F.col("count")

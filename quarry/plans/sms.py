@@ -6,17 +6,14 @@ Input columns: class (`ham` / `spam`), text.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.scalar import char_length, contains_ignore_case, count_ignore_case, split_words
 from quarry.functions.text import whitespace_tokens, word_char_tokens
-from quarry.operators import metrics
+from quarry.operators import bayes, metrics
 from quarry.operators import text as textops
-from quarry.operators.features import assemble
 from quarry.operators.split import side_by_key
 from quarry.session import table
 
@@ -170,25 +167,21 @@ def spam_classifier(spark: SparkSession, data_dir: str, train_share: float = 0.7
                     seed: int = 42) -> DataFrame:
     """Naive Bayes on idf-weighted term counts plus length; held-out accuracy
     and weighted F1.  The split is keyed by the text, and vocabulary, idf
-    weights and model are fitted on training rows only."""
+    weights and model are fitted on training rows only.  The model is a set
+    of tables (see `operators.bayes`), so the vocabulary is never capped and
+    never held by the driver."""
     rows = (kept_tokens(messages(spark, data_dir))
             .withColumn("length", char_length("text").cast("double"))
             .withColumn("label", (F.col("class") == "spam").cast("double"))
             .withColumn("side", side_by_key(["text"], train_share, seed)))
-    train = rows.filter(F.col("side") == "train")
-    # The vocabulary is the model's own size; it is not capped.
-    counts = CountVectorizer(inputCol="kept", outputCol="tf", vocabSize=(1 << 31) - 1, minDF=1.0).fit(train)
-    idf = IDF(inputCol="tf", outputCol="tfidf").fit(counts.transform(train))
-    features = assemble(["tfidf", "length"])
-
-    def prepare(df: DataFrame) -> DataFrame:
-        return features.transform(idf.transform(counts.transform(df)))
-
-    model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0,
-                       modelType="multinomial").fit(prepare(train))
-    test = model.transform(prepare(rows.filter(F.col("side") == "test")))
+    model = bayes.fit(rows.filter(F.col("side") == "train"), "label", "kept", ["length"])
+    test = rows.filter(F.col("side") == "test")
+    # Equal texts get equal predictions: score each distinct text once.
+    per_text = test.groupBy("text", "label").agg(F.count(F.lit(1)).alias("m"))
+    predicted = bayes.predict(model, test, "text", "kept")
+    scored = per_text.join(predicted, "text")
     n = rows.agg(F.count_if(F.col("side") == "train").alias("n_train"),
                  F.count_if(F.col("side") == "test").alias("n_test"))
-    quality = metrics.classification_quality(test, "label", "prediction")
+    quality = metrics.classification_quality(scored, "label", "prediction", weight="m")
     return n.select("n_train", "n_test", quality.select("accuracy").scalar().alias("accuracy"),
                     quality.select("weighted_f1").scalar().alias("weighted_f1"))

@@ -48,3 +48,28 @@ def test_spam_classifier_laws(spark, sf_small):
     row = sms.spam_classifier(spark, sf_small).collect()[0]
     ham_share = sms.messages(spark, sf_small).filter("class = 'ham'").count() / sms.messages(spark, sf_small).count()
     assert row.accuracy >= 0.9 and row.weighted_f1 >= 0.9 and row.accuracy > ham_share
+
+
+def test_table_naive_bayes_equals_mllib(spark, sf_small):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+
+    from quarry.operators import bayes
+    from quarry.operators.split import side_by_key
+
+    rows = (sms.kept_tokens(sms.messages(spark, sf_small))
+            .withColumn("length", F.length("text").cast("double"))
+            .withColumn("label", (F.col("class") == "spam").cast("double"))
+            .withColumn("side", side_by_key(["text"], 0.7, 42)))
+    train = rows.filter("side = 'train'")
+    test = rows.filter("side = 'test'").dropDuplicates(["text"])
+    cv = CountVectorizer(inputCol="kept", outputCol="tf", vocabSize=1 << 30).fit(train)
+    idf = IDF(inputCol="tf", outputCol="w").fit(cv.transform(train))
+    va = VectorAssembler(inputCols=["w", "length"], outputCol="features")
+    def prep(df):
+        return va.transform(idf.transform(cv.transform(df)))
+    nb = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(prep(train))
+    want = {r.text: r.prediction for r in nb.transform(prep(test)).select("text", "prediction").collect()}
+    model = bayes.fit(train, "label", "kept", ["length"])
+    got = {r.text: r.prediction for r in bayes.predict(model, test, "text", "kept").collect()}
+    assert got == want

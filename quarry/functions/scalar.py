@@ -41,6 +41,15 @@ def calendar_year(c: Column | str) -> Column:
     return F.year(_col(c))
 
 
+def wall_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp's wall
+    time, computed from its fields so the session time zone never enters."""
+    t = _col(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return (days * 86400 + seconds) * 1_000_000 + F.date_format(t, "SSSSSS").cast("long")
+
+
 def fixed_decimals(c: Column | str, digits: int) -> Column:
     """Round half-even to `digits` places and group thousands with `,`."""
     return F.format_number(_col(c).cast("double"), digits)

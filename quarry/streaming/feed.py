@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.scalar import wall_micros
 from quarry.functions.text import unicode_word_tokens
 
 FEED_SCHEMA = "seq BIGINT, received_at TIMESTAMP_NTZ, payload STRING"
@@ -247,7 +248,7 @@ _EPOCH = "1970-01-01 00:00:00"
 def as_instant(ntz: Column) -> Column:
     """A zone-less timestamp as the instant with that UTC wall time (event
     times for watermarks must be instants)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ntz))
+    return F.timestamp_micros(wall_micros(ntz))
 
 
 def as_wall_time(instant: Column) -> Column:
@@ -294,7 +295,7 @@ def measure_lateness(stream: DataFrame, out: str, late_after_s: int = 60) -> Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parse_payload(batch).filter(F.col("is_object") & F.col("created_at").isNotNull())
-        delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("received_at")) / 1_000_000)
+        delay = F.floor((wall_micros("received_at") - wall_micros("created_at")) / 1_000_000)
         part = (rows.withColumn("delay", delay.cast("long"))
                     .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"))
                     .agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("max_delay"),

@@ -112,3 +112,18 @@ def test_live_hours_equal_final_counts_of_closed_hours(spark, sf_small):
     import datetime as dt
     closed = latest - dt.timedelta(hours=8)
     assert all(k in live for k in final if dt.datetime.fromisoformat(k[0]) < closed)
+
+
+def test_delays_ignore_the_session_time_zone(spark):
+    from quarry.functions.scalar import wall_micros
+    # Made-up times on both sides of a daylight-saving change in New York.
+    df = spark.createDataFrame([("2024-03-10 01:59:59.250000", "2024-03-10 03:00:00.500000")], "a string, b string") \
+        .select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select((wall_micros("b") - wall_micros("a")).alias("d"),
+                        feed.as_wall_time(feed.as_instant(F.col("a"))).alias("back")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.d == 3_601_250_000 and str(row.back) == "2024-03-10 01:59:59.250000"

@@ -127,3 +127,30 @@ def test_delays_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.d == 3_601_250_000 and str(row.back) == "2024-03-10 01:59:59.250000"
+
+
+def test_many_batches_give_the_same_final_state(spark, sf_small, scratch_dir):
+    src = os.path.join(scratch_dir, "feed")
+    table = spark.read.parquet(os.path.join(sf_small, "feed_messages.parquet"))
+    bounds = list(table.selectExpr("percentile(seq, array(0.25, 0.5, 0.75))").first()[0])
+    edges = [float("-inf")] + bounds + [float("inf")]
+    for i in range(4):
+        (table.filter((F.col("seq") > edges[i]) & (F.col("seq") <= edges[i + 1])).coalesce(1)
+              .write.parquet(os.path.join(src, f"part{i}")))
+
+    def stream():
+        return feed.feed_stream(spark, src + "/*", max_files_per_trigger=1)
+
+    out = os.path.join(scratch_dir, "out")
+    feed.relay_texts(stream(), out + "/relay")
+    assert_same(feed.relayed_texts(spark, out + "/relay"), P.FEED_TEXT_RELAY_SQL, sf_small)
+    assert_same(feed.rejected_rows(spark, out + "/relay"), P.FEED_BAD_RECORDS_SQL, sf_small)
+    feed.deduplicate(stream(), out + "/unique")
+    assert_same(feed.unique_messages(spark, out + "/unique"), P.FEED_UNIQUE_MESSAGES_SQL, sf_small)
+    assert_same(feed.hourly_keyword_counts(spark, out + "/unique"), P.FEED_KEYWORD_HOURLY_SQL, sf_small)
+    feed.measure_lateness(stream(), out + "/late")
+    assert_same(feed.lateness(spark, out + "/late"), P.FEED_LATENESS_SQL, sf_small)
+    feed.sketch_daily_authors(stream(), out + "/authors")
+    one_batch = {r.day: r.approx_authors for r in P.feed_daily_authors_approx(spark, sf_small).collect()}
+    many = {r.day: r.approx_authors for r in feed.daily_authors(spark, out + "/authors").collect()}
+    assert many == one_batch

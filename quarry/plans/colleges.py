@@ -3,6 +3,7 @@ private from public colleges."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -57,9 +58,14 @@ def college_tree_comparison(spark: SparkSession, data_dir: str, train_share: flo
     # The three fits read the same assembled rows many times; keep them once.
     train = rows.filter(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.filter(F.col("side") == "test")
+    # The three fits are independent Spark jobs; run them side by side, as
+    # MLlib's own tuning does with its `parallelism` setting.
+    estimators = tree_models(seed)
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        fitted = dict(zip(estimators, pool.map(lambda e: e.fit(train), estimators.values())))
     results = []
-    for name, estimator in tree_models(seed).items():
-        scored = (estimator.fit(train).transform(test)
+    for name, model in fitted.items():
+        scored = (model.transform(test)
                   .withColumn("p1", as_array("probability")[1]))
         quality = metrics.classification_quality(scored, "label", "prediction")
         area = metrics.auc(scored, "p1", "label")

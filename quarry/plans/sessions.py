@@ -7,6 +7,7 @@ Servers_Corrupted, Pages_Corrupted, Location, WPM_Typing_Speed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -128,9 +129,11 @@ def session_compare_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     """Cluster sizes and total cost for each k, on the same scaled features."""
     scaled, _ = scaled_vectors(sessions(spark, data_dir))
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    # One independent fit per k, run side by side.
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        fits = list(pool.map(lambda k: _clusters(spark, scaled, k, seed), ks))
     parts = []
-    for k in ks:
-        assigned, _ = _clusters(spark, scaled, k, seed)
+    for k, (assigned, _) in zip(ks, fits):
         per = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("cost_part"))
         parts.append(per.select(F.lit(k).alias("k"), "cluster", "size",
                                 assigned.agg(F.sum("d2")).scalar().alias("cost")))

@@ -7,6 +7,8 @@ Num_Sites, Onboard_date, Location, Company, Churn (null for new accounts).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +83,12 @@ def churn_model_quality(spark: SparkSession, data_dir: str, train_share: float =
     model fit on a repeatable 70% of them (split by the whole row)."""
     features = assemble(FEATURES)
     rows = features.transform(labelled(spark, data_dir))
-    full = _score(_logistic(200).fit(rows), rows)
     keyed = rows.withColumn("side", side_by_key(["Names", "Company", "Onboard_date"] + FEATURES,
                                                 train_share, seed))
-    part = _logistic(200).fit(keyed.filter(F.col("side") == "train"))
+    # The two fits are independent; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        whole, part = pool.map(lambda df: _logistic(200).fit(df), [rows, keyed.filter(F.col("side") == "train")])
+    full = _score(whole, rows)
     held = _score(part, keyed.filter(F.col("side") == "test"))
     base = rows.agg(F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_share"))
     return base.select(

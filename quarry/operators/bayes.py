@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 
 @dataclass
 class WeightedTermModel:
@@ -30,37 +32,48 @@ class WeightedTermModel:
 
 def fit(train: DataFrame, label: str, tokens: str, extras: list[str], smoothing: float = 1.0) -> WeightedTermModel:
     """Fit on training rows with a label, a token array and extra numeric
-    (non-negative) feature columns."""
+    (non-negative) feature columns.
+
+    Like any model fit this runs now.  One pass over the training rows gives
+    two tables, written once as reliable checkpoints: occurrences and
+    documents per (label, term), and counts and extra-feature sums per
+    label.  Every model table is a small derivation of those two.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     a = smoothing
-    n_docs = train.agg(F.count(F.lit(1))).scalar()
-    per_doc = train.select(F.col(label).alias("label"), F.array_distinct(tokens).alias("d"), F.col(tokens).alias("t"))
-    doc_freq = per_doc.select(F.explode("d").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = doc_freq.select("term", F.log((n_docs + 1).cast("double") / (F.col("df") + 1)).alias("idf"))
-    occurrences = (per_doc.select("label", F.explode("t").alias("term"))
-                          .groupBy("label", "term").agg(F.count(F.lit(1)).alias("n")))
-    weighted = occurrences.join(idf, "term").select("label", "term", (F.col("n") * F.col("idf")).alias("s"))
-    per_class = train.groupBy(F.col(label).alias("label")).agg(
+    # Each row contributes each of its distinct terms once, with its count
+    # in the row: that gives both occurrences and document frequencies.
+    per_term = (train.select(F.col(label).alias("label"), F.explode(F.transform(
+        F.array_distinct(tokens),
+        lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col(tokens), lambda x: x == t)).alias("c")))).alias("e"))
+        .groupBy("label", F.col("e.term").alias("term"))
+        .agg(F.sum("e.c").cast("double").alias("n"), F.count(F.lit(1)).alias("docs"))
+        .checkpoint(eager=True))
+    per_class = (train.groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n_c"), *[F.sum(F.col(e).cast("double")).alias(f"s_{e}") for e in extras])
+        .checkpoint(eager=True))
+    totals = per_class.agg(F.struct(F.sum("n_c").alias("n_docs"), F.count(F.lit(1)).alias("n_classes"),
+                                    F.collect_list("label").alias("labels")).alias("t")).scalar()
+    idf = (per_term.groupBy("term").agg(F.sum("docs").alias("df"))
+                   .select("term", F.log((totals["n_docs"] + 1).cast("double") / (F.col("df") + 1)).alias("idf")))
+    weighted = per_term.join(idf, "term").select("label", "term", (F.col("n") * F.col("idf")).alias("s"))
     term_totals = weighted.groupBy("label").agg(F.sum("s").alias("s_terms"))
     classes = per_class.join(term_totals, "label", "left").na.fill(0.0, ["s_terms"])
-    n_terms = idf.agg(F.count(F.lit(1))).scalar()
-    n_classes = classes.agg(F.count(F.lit(1))).scalar()
-    n_features = n_terms + len(extras)
+    n_features = idf.agg(F.count(F.lit(1))).scalar() + len(extras)
     total = reduce(lambda x, y: x + y, [F.col(f"s_{e}") for e in extras], F.col("s_terms"))
     denom = F.log(total + n_features * a)
     extra_weights = classes.select(
-        "label", (F.log(F.col("n_c") + a) - F.log(n_docs + n_classes * a)).alias("log_prior"),
+        "label", (F.log(F.col("n_c") + a) - F.log(totals["n_docs"] + totals["n_classes"] * a)).alias("log_prior"),
         denom.alias("log_denominator"),
         *[(F.log(F.col(f"s_{e}") + a) - denom).alias(f"theta_{e}") for e in extras])
     # Every term gets a weight in every class; the class list has one entry
     # per label and is the only thing each term row sees.
-    labels = classes.agg(F.collect_list("label")).scalar()
     sums = weighted.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("m"))
-    per_term = (idf.join(sums, "term", "left")
-                   .select("term", F.explode(labels).alias("label"), "m")
-                   .select("term", "label", F.coalesce(F.col("m")[F.col("label")], F.lit(0.0)).alias("s")))
-    term_weights = (per_term.join(extra_weights.select("label", "log_denominator"), "label")
-                            .select("term", "label", (F.log(F.col("s") + a) - F.col("log_denominator")).alias("log_theta")))
+    every = (idf.join(sums, "term", "left")
+                .select("term", F.explode(totals["labels"]).alias("label"), "m")
+                .select("term", "label", F.coalesce(F.col("m")[F.col("label")], F.lit(0.0)).alias("s")))
+    term_weights = (every.join(extra_weights.select("label", "log_denominator"), "label")
+                         .select("term", "label", (F.log(F.col("s") + a) - F.col("log_denominator")).alias("log_theta")))
     return WeightedTermModel(idf, term_weights, extra_weights, list(extras))
 
 

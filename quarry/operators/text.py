@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import hashed_slot_udf
 from quarry.operators.ordering import distributed_rank
+from quarry.session import ensure_checkpoint_dir
 
 
 @functools.lru_cache(maxsize=1)
@@ -78,9 +79,12 @@ def naive_bayes_log_probs(df: DataFrame, label: str, tokens: str, smoothing: flo
     number of distinct terms.  The class list (one entry per label) is the
     only thing every term row sees; no join of terms with classes is needed.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    # The counts feed several derivations: compute them once, as a fit does.
     per_class_term = (df.select(F.col(label).alias("class"), F.explode(F.col(tokens)).alias("term"))
-                        .groupBy("class", "term").agg(F.count(F.lit(1)).alias("c")))
-    docs = df.groupBy(F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("n_c"))
+                        .groupBy("class", "term").agg(F.count(F.lit(1)).alias("c"))
+                        .checkpoint(eager=True))
+    docs = df.groupBy(F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("n_c")).checkpoint(eager=True)
     totals = per_class_term.groupBy("class").agg(F.sum("c").alias("total_c"))
     classes = docs.join(totals, "class", "left").na.fill(0, ["total_c"])
     class_list = classes.agg(F.sort_array(F.collect_list(F.struct("class", "n_c", "total_c")))).scalar()

@@ -196,6 +196,7 @@ def keyword_matches(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/matches", MATCH_SCHEMA)
 
 
+MARK_SCHEMA = "last_received TIMESTAMP_NTZ"
 UNIQUE_SCHEMA = "id BIGINT, seq BIGINT, received_at TIMESTAMP_NTZ, text STRING, created_at TIMESTAMP_NTZ"
 HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, keyword STRING, n BIGINT"
 
@@ -206,9 +207,10 @@ def deduplicate(stream: DataFrame, out: str, copy_window: str = "10 minutes",
     first arrivals by creation time.
 
     Within a batch the smallest seq per id wins.  An id already delivered by
-    an earlier batch is dropped; only deliveries received within
-    `copy_window` before the batch's earliest row are looked up, since copies
-    arrive within that window of the first.
+    an earlier batch is dropped.  Copies arrive within `copy_window` of the
+    first delivery, so only earlier batches whose latest receipt falls in
+    that window before this batch's earliest row are read back; a one-row
+    log per batch (`marks`) tells which those are.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -217,17 +219,28 @@ def deduplicate(stream: DataFrame, out: str, copy_window: str = "10 minutes",
         first = (parsed.groupBy("id")
                        .agg(F.min_by(F.struct("seq", "received_at", "text", "created_at"), F.col("seq")).alias("r"))
                        .select("id", "r.seq", "r.received_at", "r.text", "r.created_at"))
-        horizon = batch.agg(F.min("received_at") - F.expr(f"INTERVAL {copy_window}")).scalar()
-        earlier = (read_batches(spark, f"{out}/unique", UNIQUE_SCHEMA, with_batch=True)
-                   .filter((F.col("batch_id") != batch_id) & (F.col("received_at") >= horizon))
-                   .select("id"))
-        fresh = first.join(earlier, "id", "left_anti").persist()
+        span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"),
+                         (F.min("received_at") - F.expr(f"INTERVAL {copy_window}")).alias("horizon")).first()
+        fresh = first
+        if span.lo is not None:
+            marks = read_batches(spark, f"{out}/marks", MARK_SCHEMA, with_batch=True)
+            recent = [r.batch_id for r in marks.filter((F.col("batch_id") != batch_id)
+                                                       & (F.col("last_received") >= F.lit(span.horizon)))
+                                               .select("batch_id").collect()]
+            if recent:
+                earlier = (spark.read.schema(UNIQUE_SCHEMA)
+                           .parquet(*[f"{out}/unique/batch_id={b}" for b in recent])
+                           .filter(F.col("received_at") >= F.lit(span.horizon)).select("id"))
+                fresh = first.join(earlier, "id", "left_anti")
+        fresh = fresh.persist()
         write_once(fresh, f"{out}/unique", batch_id)
         mentions = (fresh.filter(F.col("text").isNotNull() & F.col("created_at").isNotNull())
                          .select(F.date_trunc("hour", "created_at").alias("hour_start"),
                                  F.explode(matched_keywords(F.col("text"), keywords)).alias("keyword")))
         write_once(mentions.groupBy("hour_start", "keyword").agg(F.count(F.lit(1)).alias("n")),
                    f"{out}/hourly", batch_id)
+        if span.hi is not None:
+            write_once(spark.createDataFrame([(span.hi,)], MARK_SCHEMA), f"{out}/marks", batch_id)
         fresh.unpersist()
 
     run_until_done(stream, handle, f"{out}/_checkpoint")

@@ -114,3 +114,31 @@ def test_tiers_are_contiguous(spark):
                                 (85.0, 1), (85.5, 1), (None, 0)], "s double, f int")
     got = [r.t for r in df.select(speed_tier("s", "f").alias("t")).collect()]
     assert got == ["none", "small", "small", "big", "none", "small", "small", "big", None]
+
+
+def test_segment_laws_by_brute_force(spark, sf_small):
+    import random
+
+    seg = sessions.session_segments(spark, sf_small).orderBy("cluster").collect()
+    pdf = sessions.sessions(spark, sf_small).toPandas()
+    x = pdf[sessions.FEATURES].to_numpy(float)
+    std = x.std(axis=0, ddof=1)
+    scaled = x / np.where(std == 0, 1, std)
+    centres = np.array([[r[c] for c in sessions.FEATURES] for r in seg]) / np.where(std == 0, 1, std)
+    d2 = ((scaled[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    nearest = d2.argmin(axis=1)
+    assert [int((nearest == k).sum()) for k in range(3)] == [r.size for r in seg]
+    cost = d2.min(axis=1).sum()
+    rng = random.Random(7)
+    for _ in range(5):
+        pick = scaled[rng.sample(range(len(scaled)), 3)]
+        assert cost <= ((scaled[:, None, :] - pick[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum() + 1e-6
+
+
+def test_tree_accuracies_beat_the_majority_of_their_test_rows(spark, sf_small):
+    from quarry.operators.split import side_by_key
+    test = colleges.colleges(spark, sf_small).filter(side_by_key(["School"], 0.6, 42) == "test")
+    n = test.count()
+    majority = max(test.filter("Private = 'Yes'").count(), test.filter("Private <> 'Yes'").count()) / n
+    for r in colleges.college_tree_comparison(spark, sf_small).collect():
+        assert r.n_test == n and r.accuracy > majority and r.auc >= 0.85

@@ -82,6 +82,9 @@ def matched_keywords(text: Column, keywords: tuple[str, ...] = KEYWORDS) -> Colu
 # -------------------------------------------------------------- stream plumbing
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream over the Parquet files of `folder` matching
+    `file_glob`, oldest files first; `max_files_per_trigger` bounds the size
+    of each micro-batch."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

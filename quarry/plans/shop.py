@@ -45,7 +45,8 @@ def spend_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_regression(spark: SparkSession, data_dir: str, train_share: float = 0.7,
                      seed: int = 42) -> DataFrame:
     """Least squares of yearly spend on four usage figures, split by Email;
-    error figures on the held-out customers."""
+    error figures on the held-out customers.  Customers dropped for a
+    missing model column are counted by `spend_input_counts`."""
     rows = usable_customers(spark, data_dir).withColumn("side", side_by_key(["Email"], train_share, seed))
     features = assemble(USAGE)
     train = features.transform(rows.filter(F.col("side") == "train"))

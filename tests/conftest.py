@@ -37,11 +37,13 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", scratch + "/ckpt")
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(scratch + "/ckpt")
+    # Use the shared checkpoint folder the environment names; only a bare
+    # local setup gets a private one.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(scratch + "/ckpt")
     yield session
     session.stop()
 

@@ -40,7 +40,9 @@ FROM colleges GROUP BY Private
 
 
 def tree_models(seed: int = 42) -> dict:
-    common = dict(featuresCol="features", labelCol="label", maxDepth=5, seed=seed)
+    # Node ids are cached between levels instead of re-walking each tree: the
+    # same trees, less work per level on large inputs.
+    common = dict(featuresCol="features", labelCol="label", maxDepth=5, seed=seed, cacheNodeIds=True)
     return {
         "tree": DecisionTreeClassifier(**common),
         "forest": RandomForestClassifier(numTrees=20, **common),

@@ -51,5 +51,5 @@ def spoilage_root_cause(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     on all batches."""
     rows = assemble(INPUTS).transform(batches(spark, data_dir)).withColumnRenamed("Spoiled", "label")
     model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20,
-                                   maxDepth=5, seed=seed).fit(rows)
+                                   maxDepth=5, seed=seed, cacheNodeIds=True).fit(rows)
     return feature_ranking(model.featureImportances.toArray().tolist(), INPUTS, spark)

@@ -125,3 +125,10 @@ def crew_linreg_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
                        .alias("r2"))
     return stats.select("n", (F.col("n") - len(SPECS) - 1).alias("degrees_of_freedom"),
                         "min_residual", "max_residual", "r2")
+
+
+def ship_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark's `describe()` of the ship table: count, mean, sample stddev,
+    min and max of every numeric and text column, as text cells (mean and
+    stddev are null for text)."""
+    return ships(spark, data_dir).describe()

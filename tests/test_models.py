@@ -142,3 +142,24 @@ def test_tree_accuracies_beat_the_majority_of_their_test_rows(spark, sf_small):
     majority = max(test.filter("Private = 'Yes'").count(), test.filter("Private <> 'Yes'").count()) / n
     for r in colleges.college_tree_comparison(spark, sf_small).collect():
         assert r.n_test == n and r.accuracy > majority and r.auc >= 0.85
+
+
+def test_ship_describe_matches_plain_aggregates(spark, sf_small):
+    import math
+
+    from .oracle import duck_connection
+    got = {r.summary: r.asDict() for r in ships.ship_describe(spark, sf_small).collect()}
+    con = duck_connection(sf_small)
+    for c in ["Ship_name", "Cruise_line"] + ships.SPECS + ["crew"]:
+        numeric = c not in ("Ship_name", "Cruise_line")
+        n, lo, hi, mean, sd = con.execute(
+            f"SELECT count({c}), min({c}), max({c}), " +
+            (f"avg({c}), stddev_samp({c})" if numeric else "NULL, NULL") + " FROM ship_specs").fetchone()
+        assert int(got["count"][c]) == n
+        if numeric:
+            assert math.isclose(float(got["min"][c]), lo) and math.isclose(float(got["max"][c]), hi)
+            assert math.isclose(float(got["mean"][c]), mean, rel_tol=1e-9)
+            assert math.isclose(float(got["stddev"][c]), sd, rel_tol=1e-9)
+        else:
+            assert (got["min"][c], got["max"][c]) == (lo, hi)
+            assert got["mean"][c] is None and got["stddev"][c] is None

@@ -45,3 +45,28 @@ def test_functions_match_plain_python(spark, texts):
         assert r.dom == domain(s)
         assert r.free == ("free" in s.lower())
         assert r.win == s.lower().count("win")
+
+
+NUMERIC_TEXT = st.one_of(
+    st.text(st.sampled_from(list("0123456789+- .\taé")), max_size=12),
+    st.integers(min_value=-(2**64), max_value=2**64).map(str),
+    st.sampled_from(["2147483647", "2147483648", "-2147483648", "-2147483649", " 42 ", "+7", "007", "12.5", "n/a", "",
+                     "\t5", "5\t"]))
+
+
+def strict(s: str, bits: int):
+    t = s.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(NUMERIC_TEXT, min_size=1, max_size=60))
+def test_strict_integer_matches_plain_python(spark, values):
+    from quarry.functions.scalar import strict_integer
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", strict_integer("v", "int").alias("i"), strict_integer("v", "bigint").alias("b")).collect()
+    for r in rows:
+        assert r.i == strict(r.v, 32) and r.b == strict(r.v, 64), r.v

@@ -49,3 +49,18 @@ def test_quantiles_within_rank_error(spark, sf_small):
 def test_report_has_every_section(spark, sf_small):
     sections = {r.section for r in prices.price_report(spark, sf_small).select("section").distinct().collect()}
     assert sections == {"profile", "ratio", "peak", "summary", "yearly", "monthly"}
+
+
+def test_report_sections_equal_the_standalone_jobs(spark, sf_small):
+    import math
+    rep = prices.price_report(spark, sf_small)
+    summary = {(r.ticker, r.metric): r.value for r in rep.filter("section = 'summary'").collect()}
+    for r in prices.ticker_summary(spark, sf_small).collect():
+        for m in ("mean_close", "min_volume", "max_volume", "days_close_below_60", "pct_high_above_80"):
+            assert math.isclose(summary[(r.ticker, m)], float(r[m]), rel_tol=1e-12)
+    yearly = {(r.ticker, r.period): r.value for r in rep.filter("section = 'yearly'").collect()}
+    assert yearly == {(r.ticker, r.year): r.max_high for r in prices.yearly_max_high(spark, sf_small).collect()}
+    monthly = {(r.ticker, r.period): r.value for r in rep.filter("section = 'monthly'").collect()}
+    want = {(r.ticker, r.month): r.mean_close for r in prices.month_of_year_mean_close(spark, sf_small).collect()}
+    assert monthly.keys() == want.keys()
+    assert all((monthly[k] is None and want[k] is None) or math.isclose(monthly[k], want[k], rel_tol=1e-12) for k in want)

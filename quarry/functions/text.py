@@ -1,12 +1,7 @@
-"""Tokenisers as Column expressions, plus the hashed-slot function."""
+"""Tokenisers as Column expressions."""
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from quarry.functions.scalar import WHITESPACE_CLASS, _col
 
@@ -18,7 +13,7 @@ def whitespace_tokens(c: "Column | str") -> Column:
     dropped, the way Java's `String.split` does (and so MLlib's Tokenizer).
     """
     low = F.lower(_col(c))
-    stripped = F.regexp_replace(low, WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(low, WHITESPACE_CLASS + "+\\z", "")
     return (F.when(low == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, WHITESPACE_CLASS)))
@@ -32,49 +27,3 @@ def word_char_tokens(c: "Column | str") -> Column:
 def unicode_word_tokens(c: "Column | str") -> Column:
     """Lower-case, then keep maximal runs of Unicode letters, digits and `_`."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit("[\\p{L}\\p{Nd}_]+"), 0)
-
-
-def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Standard 32-bit MurmurHash3 (x86 variant) of `data`, as a signed int."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    tail = data[full:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h >= 1 << 31 else h
-
-
-def hashed_slot_udf(num_slots: int):
-    """Pandas UDF giving each term's slot among `num_slots`: the non-negative
-    remainder of its MurmurHash3 (seed 42) of UTF-8 bytes.  These are the
-    slots MLlib's HashingTF uses.  Meant for distinct terms only.
-
-    The hash travels with the function to the Python workers, so they need
-    not have this package installed.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def slot(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: murmur3_x86_32(t.encode("utf-8")) % num_slots)
-
-    return F.pandas_udf(slot, IntegerType())

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.text import term_occurrences
 from quarry.session import ensure_checkpoint_dir
 
 
@@ -41,14 +42,10 @@ def fit(train: DataFrame, label: str, tokens: str, extras: list[str], smoothing:
     """
     ensure_checkpoint_dir(train.sparkSession)
     a = smoothing
-    # Each row contributes each of its distinct terms once, with its count
-    # in the row: that gives both occurrences and document frequencies.
-    per_term = (train.select(F.col(label).alias("label"), F.explode(F.transform(
-        F.array_distinct(tokens),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col(tokens), lambda x: x == t)).alias("c")))).alias("e"))
-        .groupBy("label", F.col("e.term").alias("term"))
-        .agg(F.sum("e.c").cast("double").alias("n"), F.count(F.lit(1)).alias("docs"))
-        .checkpoint(eager=True))
+    per_term = (train.select(F.col(label).alias("label"), F.inline(term_occurrences(tokens)))
+                     .groupBy("label", "term")
+                     .agg(F.sum("n").cast("double").alias("n"), F.sum("docs").alias("docs"))
+                     .checkpoint(eager=True))
     per_class = (train.groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n_c"), *[F.sum(F.col(e).cast("double")).alias(f"s_{e}") for e in extras])
         .checkpoint(eager=True))

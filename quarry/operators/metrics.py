@@ -1,24 +1,18 @@
 """Model-quality metrics as aggregations over scored tables.
 
 All of them aggregate per distinct score or per (label, prediction) pair
-first.  Running sums over the distinct scores use one ordered window when
-there are at most `WINDOW_LIMIT` of them, and per-range sums with offsets
-beyond that, so no step funnels an unbounded table through a single task.
+first.  Running sums over the distinct scores are sums per range with
+offsets, so no step funnels the scores through a single task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.operators.ordering import running_totals
 from quarry.session import ensure_checkpoint_dir
 
-# Distinct scores that one task orders and sums without strain.
-WINDOW_LIMIT = 1_000_000
-
-
 def _per_score(df: DataFrame, score: str, label: str) -> DataFrame:
     """Positives and negatives per distinct score, written once as a
     reliable checkpoint: the scored rows are read a single time and later
@@ -33,17 +27,7 @@ def _per_score(df: DataFrame, score: str, label: str) -> DataFrame:
 
 def _running(per_score: DataFrame) -> DataFrame:
     """Cumulative positives (tp) and negatives (fp) at or above each
-    distinct score, with the totals P and N.
-
-    Up to `WINDOW_LIMIT` distinct scores one ordered window does it; a
-    continuous score with more distinct values (up to one per row) gets
-    per-range sums with offsets instead, spread over all tasks.
-    """
-    if per_score.count() <= WINDOW_LIMIT:
-        upto = Window.orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        everything = Window.partitionBy()
-        return per_score.select("*", F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"),
-                                F.sum("pos").over(everything).alias("P"), F.sum("neg").over(everything).alias("N"))
+    distinct score, with the totals P and N, by per-range sums and offsets."""
     run = running_totals(per_score, [F.col("s").desc()], ["pos", "neg"])
     totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (run.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")

@@ -3,32 +3,14 @@ hashed term counts and naive-Bayes parameters."""
 
 from __future__ import annotations
 
-import functools
-import glob
-import os
-import zipfile
-
-from pyspark.ml.feature import NGram, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import hashed_slot_udf
 from quarry.operators.ordering import distributed_rank
 from quarry.session import ensure_checkpoint_dir
 
 
-@functools.lru_cache(maxsize=1)
-def english_stop_words() -> tuple[str, ...]:
-    """Spark's default English stop-word list, read from the installed
-    MLlib jar (the same list `StopWordsRemover` loads)."""
-    import pyspark
-
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    with zipfile.ZipFile(jars[0]) as jar:
-        text = jar.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8")
-    return tuple(text.split())
-
-
 def remove_stop_words(df: DataFrame, tokens: str, output: str) -> DataFrame:
     """Drop Spark's English stop words from a token array, ignoring case."""
     remover = StopWordsRemover(inputCol=tokens, outputCol=output, caseSensitive=False, locale="en_US")
@@ -40,16 +22,20 @@ def bigrams(df: DataFrame, tokens: str, output: str, n: int = 2) -> DataFrame:
     return NGram(n=n, inputCol=tokens, outputCol=output).transform(df)
 
 
+def term_occurrences(tokens: str) -> Column:
+    """Array of (term, n, docs) whose sums per term give its occurrences and
+    the rows that hold it.  Built in one linear pass over the tokens."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("term"), one.alias("n"), zero.alias("docs"))),
+        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), zero.alias("n"), one.alias("docs"))))
+
+
 def term_statistics(df: DataFrame, tokens: str) -> DataFrame:
     """Per distinct term: n_docs (rows containing it) and n_total
-    (occurrences).  Each row contributes each of its distinct terms once,
-    with its in-row count, so no row id is needed."""
-    per_row = df.select(F.explode(F.transform(
-        F.array_distinct(F.col(tokens)),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col(tokens), lambda x: x == t)).alias("c")))
-    ).alias("e"))
-    return per_row.groupBy(F.col("e.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum("e.c").cast("long").alias("n_total"))
+    (occurrences)."""
+    return (df.select(F.inline(term_occurrences(tokens))).groupBy("term")
+              .agg(F.sum("docs").alias("n_docs"), F.sum("n").alias("n_total")))
 
 
 def vocabulary(df: DataFrame, tokens: str) -> DataFrame:
@@ -62,13 +48,11 @@ def vocabulary(df: DataFrame, tokens: str) -> DataFrame:
 
 
 def hashed_term_counts(df: DataFrame, tokens: str, num_slots: int = 1 << 18) -> DataFrame:
-    """Token occurrences per hashed slot (MLlib HashingTF's slots).
-
-    Terms are counted first, so the hash runs once per distinct term, not
-    per token."""
-    terms = df.select(F.explode(F.col(tokens)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("c"))
-    slot = hashed_slot_udf(num_slots)
-    return terms.groupBy(slot(F.col("term")).alias("slot")).agg(F.sum("c").cast("long").alias("n"))
+    """Token occurrences per hashed slot, from `HashingTF` vectors."""
+    vectors = HashingTF(numFeatures=num_slots, inputCol=tokens, outputCol="_tf").transform(df)
+    sparse = F.unwrap_udt(F.col("_tf"))
+    slots = vectors.select(F.inline(F.arrays_zip(sparse["indices"].alias("slot"), sparse["values"].alias("c"))))
+    return slots.toDF("slot", "c").groupBy("slot").agg(F.sum("c").cast("long").alias("n"))
 
 
 def naive_bayes_log_probs(df: DataFrame, label: str, tokens: str, smoothing: float = 1.0) -> DataFrame:

@@ -66,14 +66,14 @@ def _score(model, rows: DataFrame) -> DataFrame:
 
 
 def churn_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on every labelled account and score the unlabelled ones.
+    """Fit on every labelled account and score the unlabelled ones; accounts
+    that lack one of the features have no score and are left out.
 
     The model's training AUC and accuracy, and its held-out AUC on a
     repeatable 70/30 split, are reported by `churn_model_quality`."""
     features = assemble(FEATURES)
     model = _logistic(200).fit(features.transform(labelled(spark, data_dir)))
-    new = accounts(spark, data_dir).filter(F.col("Churn").isNull())
-    features.setHandleInvalid("keep")
+    new = accounts(spark, data_dir).filter(F.col("Churn").isNull()).dropna(subset=FEATURES)
     scored = _score(model, features.transform(new))
     return scored.select("Names", "Company", F.col("probability_1").alias("probability"),
                          F.col("predicted").alias("prediction"))

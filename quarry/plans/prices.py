@@ -3,8 +3,7 @@
 Input columns: ticker, Date, Open, High, Low, Close, Volume, Adj_Close.  A
 repeated (ticker, Date) is an exact copy of a delivered row, so jobs that
 count days first keep one row per (ticker, Date).  Every job is a single
-lazy plan: scalars that the original course scripts collected and pasted into
-a second query are joined back as one-row aggregates instead.
+lazy plan: scalars that feed a later step are joined back as one-row aggregates.
 """
 
 from __future__ import annotations

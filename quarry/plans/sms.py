@@ -63,15 +63,9 @@ def sms_stop_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return textops.bigrams(kept, "kept", "bigrams").select("text", "kept", "bigrams")
 
 
-def _stop_list_sql() -> str:
-    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in textops.english_stop_words()) + "]"
-
-
-def _kept_sql() -> str:
-    return f"list_filter({_TOKENS_SQL}, lambda t: NOT list_contains({_stop_list_sql()}, lower(t)))"
-
-
-_KEPT_SQL = _kept_sql()
+# The comparison SQL below takes the stop-word list as the text `{stop_words}`,
+# which the caller replaces by a SQL list of lower-case words.
+_KEPT_SQL = f"list_filter({_TOKENS_SQL}, lambda t: NOT list_contains({{stop_words}}, lower(t)))"
 
 SMS_STOP_WORDS_REMOVED_SQL = f"""
 SELECT text, {_KEPT_SQL} AS kept,

@@ -76,10 +76,11 @@ def read_tsv_headerless(spark: SparkSession, path: str, names: tuple[str, str] =
     """Tab-separated lines without a header and without quoting: the text
     before the first tab and everything after it, byte for byte (quotes,
     repeated spaces and further tabs included)."""
-    lines = spark.read.option("wholetext", "false").text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     first, rest = names
-    return lines.select(F.regexp_extract("value", r"^([^\t]*)\t", 1).alias(first),
-                        F.regexp_extract("value", r"^[^\t]*\t(.*)$", 1).alias(rest))
+    tab = F.instr("value", "\t")
+    return lines.select(F.when(tab > 0, F.substring(F.col("value"), F.lit(1), tab - 1)).otherwise("").alias(first),
+                        F.when(tab > 0, F.substring(F.col("value"), tab + 1, F.length("value"))).otherwise("").alias(rest))
 
 
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:

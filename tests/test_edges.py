@@ -1,8 +1,9 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import metrics, missing, relational, stats
+from quarry.operators import metrics, missing, ordering, relational, stats
 from quarry.operators.features import assemble, category_stages, encoded_names, fit_pipeline
 from quarry.operators.split import split_by_key
 from quarry.operators.text import distributed_rank
@@ -71,15 +72,23 @@ def test_zero_divisor_and_constant_columns(spark):
     assert df.agg(stats.pearson("a", "b").alias("r")).first().r is None
 
 
-def test_distributed_running_sums_equal_the_window(spark, sf_small, monkeypatch):
-    from quarry.plans import passengers as P
-    df = P.passengers(spark, sf_small)
-    small_auc = metrics.auc(df, "Fare", "Survived").first()
-    small_curve = sorted(tuple(r) for r in metrics.curves(df, "Fare", "Survived").collect() if r.threshold is not None)
-    monkeypatch.setattr(metrics, "WINDOW_LIMIT", 0)
-    big_auc = metrics.auc(df, "Fare", "Survived").first()
-    big_curve = sorted(tuple(r) for r in metrics.curves(df, "Fare", "Survived").collect() if r.threshold is not None)
-    assert math.isclose(small_auc.auc, big_auc.auc, rel_tol=1e-12) and small_auc.n_pos == big_auc.n_pos
-    assert len(small_curve) == len(big_curve)
-    for a, b in zip(small_curve, big_curve):
-        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a, b))
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_ranks_and_auc_over_several_ranges_equal_a_plain_sort(spark, adaptive):
+    settings = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 60_000
+        df = spark.range(n).select((F.col("id") * 7919 % n).alias("v"), (F.xxhash64("id") % 2 == 0).cast("int").alias("y"))
+        assert ordering._ranges(df, [F.col("v")]).select("_range").distinct().count() > 1
+        ranked = distributed_rank(df, [F.col("v").asc()], "r").collect()
+        assert len(ranked) == n and all(r.r == r.v for r in ranked)
+        pdf = df.toPandas()
+        ranks = pdf["v"].rank()
+        pos, neg = int(pdf["y"].sum()), int((1 - pdf["y"]).sum())
+        want = (ranks[pdf["y"] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
+        assert math.isclose(metrics.auc(df, "v", "y").first().auc, want, rel_tol=1e-9)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

@@ -1,12 +1,19 @@
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 
-from quarry.functions.text import murmur3_x86_32, whitespace_tokens
+from quarry.functions.text import whitespace_tokens
+from quarry.operators.text import hashed_term_counts, term_statistics
 from quarry.plans import sms
 
 from .oracle import assert_same
 
 
+def with_stop_words(spark, sql: str) -> str:
+    """Comparison SQL with MLlib's default English stop words filled in."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return sql.replace("{stop_words}", "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]")
+
+
 def test_exact_text_tables(spark, sf_small, odd_dir):
     for d in (sf_small, odd_dir):
         assert_same(sms.sms_length_by_class(spark, d), sms.SMS_LENGTH_BY_CLASS_SQL, d)
@@ -16,12 +23,12 @@ def test_exact_text_tables(spark, sf_small, odd_dir):
 
 
 def test_stop_words_and_vocabulary(spark, sf_small):
-    assert_same(sms.sms_stop_words_removed(spark, sf_small), sms.SMS_STOP_WORDS_REMOVED_SQL, sf_small)
-    assert_same(sms.sms_vocabulary(spark, sf_small), sms.SMS_VOCABULARY_SQL, sf_small)
+    assert_same(sms.sms_stop_words_removed(spark, sf_small), with_stop_words(spark, sms.SMS_STOP_WORDS_REMOVED_SQL), sf_small)
+    assert_same(sms.sms_vocabulary(spark, sf_small), with_stop_words(spark, sms.SMS_VOCABULARY_SQL), sf_small)
 
 
 def test_naive_bayes_parameters(spark, sf_small):
-    assert_same(sms.spam_term_log_probs(spark, sf_small), sms.SPAM_TERM_LOG_PROBS_SQL, sf_small)
+    assert_same(sms.spam_term_log_probs(spark, sf_small), with_stop_words(spark, sms.SPAM_TERM_LOG_PROBS_SQL), sf_small)
 
 
 def test_tokenizer_edges(spark):
@@ -31,10 +38,19 @@ def test_tokenizer_edges(spark):
     assert got == [["a", "", "b"], ["", "", "x"], [], [""], ["ünï", "code"]]
 
 
-def test_murmur_matches_hashing_tf(spark):
-    tf = HashingTF(numFeatures=1 << 18)
-    for term in ["", "a", "ab", "abc", "abcd", "spark", "£50", "ünïcode", "😀x"]:
-        assert murmur3_x86_32(term.encode()) % (1 << 18) == tf.indexOf(term)
+def test_hashed_slots_are_those_of_hashing_tf(spark):
+    terms = ["", "a", "ab", "spark", "£50", "ünïcode", "😀x", "a"]
+    tf, want = HashingTF(numFeatures=1 << 18), {}
+    for term in terms:
+        want[tf.indexOf(term)] = want.get(tf.indexOf(term), 0) + 1
+    got = hashed_term_counts(spark.createDataFrame([(terms,)], "t array<string>"), "t")
+    assert {r.slot: r.n for r in got.collect()} == want
+
+
+def test_a_very_long_message_is_counted_in_one_pass(spark):
+    df = spark.createDataFrame([([f"w{i % 9000}" for i in range(20000)],)], "t array<string>")
+    stats = {r.term: (r.n_docs, r.n_total) for r in term_statistics(df, "t").collect()}
+    assert len(stats) == 9000 and stats["w0"] == (1, 3) and stats["w8999"] == (1, 2)
 
 
 def test_hashed_counts_sum_to_token_count(spark, sf_small):

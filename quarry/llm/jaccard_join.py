@@ -11,10 +11,11 @@ Within tiles, hashed bitmaps bound the overlap of a pair from above: a bit set
 only on one side stands for at least one shingle that the other side lacks.
 Pairs that pass are decided by intersecting their sorted shingle arrays.
 
-Tiles never expand into all pairs.  Equal sets are one node from the start,
-whatever the number of copies.  Then each tile compares its first node with
-the others, and only nodes that are still in different components are compared
-with each other.
+Tiles never expand into rows of pairs.  Equal sets are one node from the start,
+whatever the number of copies.  Then each tile links one of its nodes with the
+others.  Tiles that still hold several components are cut into blocks of
+`BLOCK` nodes; a task compares two blocks as matrices, skips pairs that are
+connected already, and returns only the links that connect more.
 
 Words are runs without ASCII white space, A-Z lower-cased.  A text of fewer
 than five words is one shingle; a text without words, or null, has none and
@@ -39,7 +40,8 @@ from quarry.session import ensure_checkpoint_dir, table
 WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 50, 6
-BITS = 1024
+BITS = 2048
+BLOCK = 1024
 SIZE_STEP = 4.0
 
 _rng = np.random.default_rng(5)
@@ -117,66 +119,122 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([s.tobytes() for s in found], pa.binary())], ["node", "shingles"])
 
 
-@F.arrow_udf(BooleanType())
-def may_link(n_a: pa.Array, n_b: pa.Array, bits_a: pa.Array, bits_b: pa.Array) -> pa.Array:
-    """Whether the bitmaps leave room for the overlap that a link needs."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), BITS // 64) for x in (bits_a, bits_b))
-    na, nb = n_a.to_numpy(), n_b.to_numpy()
-    most = np.minimum(na - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
-                      nb - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
-    return pa.array((100 + PERCENT) * most >= PERCENT * (na + nb))
+def room(n: int, others: np.ndarray, bits: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    """Whether the bitmaps leave room for the overlap that a link needs,
+    between one set and each of the others."""
+    most = np.minimum(n - np.bitwise_count(bits & ~other_bits).sum(axis=1, dtype=np.int64),
+                      others - np.bitwise_count(other_bits & ~bits).sum(axis=1, dtype=np.int64))
+    return (100 + PERCENT) * most >= PERCENT * (n + others)
+
+
+def linked(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Exact test of a sorted set against each of the others:
+    100 * overlap >= 80 * size of the union."""
+    sizes = np.array([len(x) for x in others])
+    every = np.concatenate(others)
+    at = np.minimum(np.searchsorted(one, every), len(one) - 1)
+    both = np.add.reduceat((one[at] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * both >= PERCENT * (len(one) + sizes - both)
+
+
+def _bits(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), BITS // 64)
+
+
+def compare_blocks(rows: pa.Table) -> pa.Table:
+    """New links between two blocks of a tile.  `side` says which block a row
+    is in; a block compared with itself comes once, as side 0."""
+    n, bits, side = rows["n_shingles"].to_numpy(), _bits(rows["bits"]), rows["side"].to_numpy()
+    group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    node = rows["node"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+    right = np.flatnonzero(side == 1)
+    out = []
+    for i in np.flatnonzero(side == 0):
+        others = right if len(right) else np.arange(i + 1, len(n))
+        others = others[group[others] != group[i]]
+        others = others[room(n[i], n[others], bits[i], bits[others])]
+        if len(others):
+            for j in others[linked(sets[i], [sets[k] for k in others])]:
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    out.append((node[i], node[j]))
+    return pa.table({"a": pa.array([x[0] for x in out], pa.int64()), "b": pa.array([x[1] for x in out], pa.int64())})
 
 
 @F.arrow_udf(BooleanType())
 def do_link(sets_a: pa.Array, sets_b: pa.Array) -> pa.Array:
-    """Exact test: 100 * overlap >= 80 * size of the union."""
-    out = []
-    for x, y in zip(sets_a, sets_b):
-        a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        both = np.intersect1d(a, b, assume_unique=True).size
-        out.append(100 * both >= PERCENT * (len(a) + len(b) - both))
-    return pa.array(out, pa.bool_())
+    """The exact test, pair by pair."""
+    return pa.array([bool(linked(np.frombuffer(a.as_buffer(), np.uint64), [np.frombuffer(b.as_buffer(), np.uint64)])[0])
+                     for a, b in zip(sets_a, sets_b)], pa.bool_())
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that link.  Shingle arrays are made again from
-    the texts of candidates only, so those of all others are never moved."""
-    a, b = (nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    close = pairs.join(a, "a").join(b, "b").filter(may_link("n_a", "n_b", "bits_a", "bits_b")).select("a", "b").checkpoint()
-    wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+@F.arrow_udf(BooleanType())
+def may_link(n_a: pa.Array, n_b: pa.Array, bits_a: pa.Array, bits_b: pa.Array) -> pa.Array:
+    """The bitmap bound, pair by pair."""
+    return pa.array(room(n_a.to_numpy(), n_b.to_numpy(), _bits(bits_a), _bits(bits_b)))
+
+
+def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, shingles) of the wanted nodes.  The arrays are made again from
+    the texts of these nodes, so those of all others are never moved."""
     ids = nodes.join(wanted, "node", "left_semi").select("doc_id").distinct()
-    sets = (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
+    return (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
                 .mapInArrow(_with_sets, "node long, shingles binary").dropDuplicates(["node"]))
+
+
+def _heads(docs: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Links between the head of each tile and its other nodes."""
+    pairs = (shared.filter("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b"))
+                   .distinct())
+    a, b = (nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    close = pairs.join(a, "a").join(b, "b").filter(may_link("n_a", "n_b", "bits_a", "bits_b")).select("a", "b").checkpoint()
+    sets = _sets_of(docs, nodes, close.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     return (close.join(sets.toDF("a", "sets_a"), "a").join(sets.toDF("b", "sets_b"), "b")
                  .filter(do_link("sets_a", "sets_b")).select("a", "b").checkpoint())
 
 
+def _rest(docs: DataFrame, nodes: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Links between nodes that share a tile but no component yet."""
+    apart = shared.join(found, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
+    # Tiles with the same nodes do the same work: one of them is enough, and
+    # none is needed for two nodes, which the heads have settled.
+    mixed = (apart.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
+                                       F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
+                  .filter("low < high and n > 2").groupBy("members").agg(F.min("tile").alias("tile")).select("tile"))
+    order = Window.partitionBy("tile").orderBy("component", "n_shingles", "node")
+    rows = (apart.join(mixed, "tile", "left_semi").join(nodes.select("node", "n_shingles"), "node")
+                 .withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK)).checkpoint())
+    edges = rows.groupBy("tile", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+                                              F.min("component").alias("low"), F.max("component").alias("high"))
+    x, y = (edges.select("tile", *[F.col(c).alias(f"{c}_{k}") for c in ("block", "least", "most", "low", "high")]) for k in "xy")
+    runs = (x.join(y, "tile").filter("block_x <= block_y and not (low_x = high_x and low_y = high_y and low_x = low_y)")
+             .filter(f"100 * most_x >= {PERCENT} * least_y and 100 * most_y >= {PERCENT} * least_x")
+             .select("tile", F.inline(F.expr("""if(block_x = block_y, array(struct(block_x as block, 0 as side, block_y as other)),
+                 array(struct(block_x as block, 0 as side, block_y as other),
+                       struct(block_y as block, 1 as side, block_y as other)))""")), F.col("block_x").alias("first")))
+    full = nodes.select("node", "bits").join(_sets_of(docs, nodes, rows.select("node").distinct()), "node")
+    return (rows.join(runs, ["tile", "block"]).join(full, "node").groupBy("tile", "first", "other")
+                .applyInArrow(compare_blocks, "a long, b long").checkpoint())
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest
     doc_id that its links reach, its own included)."""
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = docs.select("doc_id", "text").mapInArrow(
+    signed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _signed, "doc_id long, n_shingles long, node long, bits binary, tiles array<long>").checkpoint()
     nodes = signed.filter("tiles is not null").dropDuplicates(["node"])
-    order = Window.partitionBy("tile").orderBy("node")
+    # Heads differ from tile to tile, so a node meets several of its group.
+    order = Window.partitionBy("tile").orderBy(F.xxhash64("tile", "node"), "node")
     shared = (nodes.select("node", F.explode("tiles").alias("tile"))
                    .select("tile", "node", F.first("node").over(order).alias("head"), F.lead("node").over(order).alias("next"))
                    .filter("node <> head or next is not null").select("tile", "node", "head").checkpoint())
-    tried = shared.filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = _links(docs, nodes, tried)
+    links = _heads(docs, nodes, shared)
     found = components(links)
-
-    # What is left: nodes that share a tile but no component yet.
-    apart = shared.join(found, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
-    mixed = (apart.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-                  .filter("low < high").groupBy("members").agg(F.min("tile").alias("tile")).select("tile"))
-    rest = apart.join(mixed, "tile", "left_semi")
-    x, y = rest.toDF("tile", "a", "in_a"), rest.toDF("tile", "b", "in_b")
-    more = x.join(y, "tile").filter("a < b and in_a <> in_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    late = _links(docs, nodes, more)
-    if late.limit(1).count():
-        found = components(links.union(late))
+    more = _rest(docs, nodes, shared, found)
+    if more.limit(1).count():
+        found = components(links.union(more))
 
     firsts = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = (found.join(firsts, "node").groupBy("component").agg(F.min("first_id").alias("low_id")))

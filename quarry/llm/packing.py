@@ -32,7 +32,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textarrays import RangeHasher, blocks, utf8
+from quarry.llm.wordtable import WordTable
 from quarry.session import table
 
 SEQUENCE = 2048
@@ -55,79 +55,38 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
 
 
-class TextEncoder:
+class TextEncoder(WordTable):
     """Token ids of texts.
 
     A token never spans the border in front of a single space between two
-    words, so a text is encoded word by word.  Words are known by their 64-bit
-    hash; their ids lie one behind the other in one array, which holds millions
-    of words in little memory.  Whole blocks of text are looked up at once, and
-    their new words are encoded in one call.
+    words, so words with their space are encoded by themselves, new ones
+    together in one call.
     """
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 4_000_000):
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._opens_word = np.zeros(max(ranks.values()) + 1, bool)
         self._opens_word[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
-        self._most = remembered
-        self._forget()
-
-    def _forget(self) -> None:
-        self._hash, self._at, self._n = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self._ids = np.zeros(0, "<u4")
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._bpe.encode_ordinary(text), "<u4")
 
-    def _learn(self, hashes: np.ndarray, found: list[bytes]) -> None:
-        """Adds words by ascending hash.  Those with their space in front are
-        encoded together; a token that opens with a space begins the next."""
-        spaced = np.array([w[:1] == b" " for w in found])
-        ids = self.encode(b"".join(w for w in found if w[:1] == b" ").decode())
+    def encode_words(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        spaced = np.array([w[:1] == b" " and w[1:2] != b" " for w in found])
+        ids = self.encode(b"".join(w for w, s in zip(found, spaced) if s).decode())
+        # A token that opens with a space begins the next word.
         cuts = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
-        first = [self.encode(w.decode()) for w in found if w[:1] != b" "]
-        n, at = np.empty(len(found), np.int32), np.empty(len(found), np.int64)
-        n[spaced], at[spaced] = np.diff(cuts), cuts[:-1]
-        n[~spaced] = [len(x) for x in first]
-        at[~spaced] = len(ids) + np.cumsum(n[~spaced]) - n[~spaced]
-        where = np.searchsorted(self._hash, hashes)
-        self._at = np.insert(self._at, where, at + len(self._ids))
-        self._n = np.insert(self._n, where, n)
-        self._hash = np.insert(self._hash, where, hashes)
-        self._ids = np.concatenate([self._ids, ids, *first])
-
-    def block(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """Ids of each text of a block of UTF-8 bytes."""
-        begins = np.zeros(len(data) + 1, bool)
-        begins[:-1] = data == 0x20
-        begins[offsets] = True
-        begins[-1] = False
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        # Distinct words in ascending order: their look-up walks the table once.
-        hashes, pick, which = np.unique(RangeHasher(data)(starts, ends), return_index=True, return_inverse=True)
-        if len(self._hash) + len(hashes) > self._most:
-            self._forget()
-        at = np.searchsorted(self._hash, hashes)
-        new = np.append(self._hash, ~hashes[-1:])[at] != hashes
-        if new.any():
-            raw = data.tobytes()
-            self._learn(hashes[new], [raw[a:b] for a, b in zip(starts[pick[new]].tolist(), ends[pick[new]].tolist())])
-            at = np.searchsorted(self._hash, hashes)
-        n, begin = self._n[at][which], self._at[at][which]
-        ahead = np.concatenate([[0], np.cumsum(n, dtype=np.int64)])
-        ids = self._ids[np.repeat(begin - ahead[:-1], n) + np.arange(ahead[-1])]
-        edges = ahead[np.searchsorted(starts, offsets)]
-        return [ids[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-
-    def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
-        data, offsets = utf8(column)
-        for i, j in blocks(offsets):
-            part = data[offsets[i]:offsets[j]]
-            found = self.block(part, offsets[i:j + 1] - offsets[i])
-            for k, ids in enumerate(found, i):
-                text = data[offsets[k]:offsets[k + 1]].tobytes().decode()
-                yield self.encode(text) if joins_spaces(text) else ids
+        first = [self.encode(w.decode()) for w, s in zip(found, spaced) if not s]
+        n, order = np.empty(len(found), np.int64), np.argsort(~spaced, kind="stable")
+        n[order] = np.concatenate([np.diff(cuts), [len(x) for x in first]])
+        ids, at = np.concatenate([ids, *first]), np.empty(len(found), np.int64)
+        at[order] = np.cumsum(n[order]) - n[order]
+        ahead = np.cumsum(n) - n
+        return ids[np.repeat(at - ahead, n) + np.arange(n.sum())], n
+
+    def whole(self, text: str) -> np.ndarray | None:
+        return self.encode(text) if joins_spaces(text) else None
 
 
 # White space other than the space and the line feed.

@@ -234,7 +234,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     found = components(links)
     more = _rest(docs, nodes, shared, found)
     if more.limit(1).count():
-        found = components(links.union(more))
+        # What is connected already needs one link per node from here on.
+        found = components(found.filter("node <> component").toDF("a", "b").union(more))
 
     firsts = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = (found.join(firsts, "node").groupBy("component").agg(F.min("first_id").alias("low_id")))

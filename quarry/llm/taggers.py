@@ -157,21 +157,18 @@ class Tagger:
         return out
 
 
-def train(texts: list[str], gold: np.ndarray, width: int, labels: int, epochs: int = 8, batch: int = 100,
+def train(texts: list[str], gold: np.ndarray, width: int, labels: int, steps: int = 200, batch: int = 100,
           rate: float = 0.02, seed: int = 3) -> Tagger:
-    """Adam on shuffled batches."""
+    """Adam on random batches, with a rate that falls to zero."""
     tagger, sym, rng = Tagger(width, labels, seed=seed), symbols(texts, width), np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in tagger.p.items()}
     square = {k: np.zeros_like(v) for k, v in tagger.p.items()}
-    step = 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(texts))
-        for i in range(0, len(order), batch):
-            pick, step = order[i:i + batch], step + 1
-            for k, g in tagger.gradient(sym[pick], gold[pick].astype(np.int64)).items():
-                g = np.clip(g, -1, 1)
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.001 * (g * g - square[k])
-                tagger.p[k] -= (rate * (1 - epoch / epochs) * (mean[k] / (1 - 0.9 ** step))
-                                / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
+    for step in range(1, steps + 1):
+        pick = rng.integers(0, len(texts), batch)
+        for k, g in tagger.gradient(sym[pick], gold[pick].astype(np.int64)).items():
+            g = np.clip(g, -1, 1)
+            mean[k] += 0.1 * (g - mean[k])
+            square[k] += 0.001 * (g * g - square[k])
+            tagger.p[k] -= (rate * (1 - step / (steps + 1)) * (mean[k] / (1 - 0.9 ** step))
+                            / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
     return tagger

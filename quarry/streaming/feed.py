@@ -16,6 +16,7 @@ and combined when read, which gives the final state of the stream.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -91,31 +92,43 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _committed(spark: SparkSession, folder: str) -> bool:
     try:
-        spark.read.text(f"{folder}/_SUCCESS")
+        spark.read.text(f"{folder}/attempt=*/_SUCCESS")
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if _is_missing(error):
+            return False
+        raise
 
 
 def write_once(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Append a batch's rows under `<path>/batch_id=<n>` unless that batch is
-    already committed there."""
+    """Write a batch's rows under `<path>/batch_id=<n>` unless that batch is
+    already committed there.  Every attempt has a folder of its own, and
+    `read_batches` reads the latest one: what an attempt left behind that broke
+    off, or that has no success marker, is never read beside its replay."""
     target = f"{path}/batch_id={batch_id}"
     if not _committed(df.sparkSession, target):
-        df.write.mode("append").format(fmt).save(target)
+        df.write.format(fmt).save(f"{target}/attempt={time.time_ns()}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
                  with_batch: bool = False) -> DataFrame:
-    """Every committed batch written by `write_once`, as one table (empty
-    when the stream wrote nothing).  `with_batch` keeps the batch_id."""
-    full = schema + ", batch_id BIGINT"
+    """Every batch written by `write_once`, as one table (empty when the stream
+    wrote nothing).  `with_batch` keeps the batch_id."""
+    full = schema + ", batch_id BIGINT, attempt BIGINT"
     try:
         df = spark.read.schema(full).format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         df = spark.createDataFrame([], full)
+    latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    df = df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
     return df if with_batch else df.drop("batch_id")
 
 
@@ -231,7 +244,7 @@ def deduplicate(stream: DataFrame, out: str, copy_window: str = "10 minutes",
                                                        & (F.col("last_received") >= F.lit(span.horizon)))
                                                .select("batch_id").collect()]
             if recent:
-                earlier = (spark.read.schema(UNIQUE_SCHEMA)
+                earlier = (spark.read.schema(UNIQUE_SCHEMA).option("basePath", f"{out}/unique")
                            .parquet(*[f"{out}/unique/batch_id={b}" for b in recent])
                            .filter(F.col("received_at") >= F.lit(span.horizon)).select("id"))
                 fresh = first.join(earlier, "id", "left_anti")

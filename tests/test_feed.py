@@ -89,6 +89,16 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     assert feed.relayed_texts(spark, out).count() == 4
 
 
+def test_replay_beside_a_half_written_attempt(spark, scratch_dir):
+    """The first attempt left one of its rows and no success marker."""
+    out, rows = os.path.join(scratch_dir, "out"), spark.range(4)
+    rows.filter("id < 1").write.parquet(f"{out}/batch_id=0/attempt=1")
+    os.remove(f"{out}/batch_id=0/attempt=1/_SUCCESS")
+    feed.write_once(rows, out, 0)
+    feed.write_once(rows, out, 0)
+    assert sorted(r.id for r in feed.read_batches(spark, out, "id BIGINT").collect()) == [0, 1, 2, 3]
+
+
 def test_dedup_and_keywords_across_batches(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     out = os.path.join(scratch_dir, "out")

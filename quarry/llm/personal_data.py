@@ -209,7 +209,11 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = personal_data(docs, fit(docs))
     sure = F.filter("spans", lambda s: s["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter(sure, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        "doc_id", *[count(k) for k in KINDS],
         F.sha2(_listed(sure).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: ~s["by_pattern"])).cast("long").alias("n_added"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -66,6 +67,17 @@ def test_personal_data_without_any_hint(spark):
     assert [r.spans for r in personal_data.personal_data(docs, None).collect()] == [[], [], []]
 
 
+def test_document_personal_data_digests(spark, sf_tiny):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_tiny}/documents.parquet").collect()}
+    rows = personal_data.document_personal_data(spark, sf_tiny).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        own = personal_data.pattern_spans(texts[r.doc_id])
+        listed = ",".join(f"{personal_data.KINDS[s.kind]}:{s.start}:{s.end}" for s in own)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and set(filter(None, listed.split(","))) <= set(r.spans.split(","))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s.kind == k for s in own) for k in range(4)]
+
+
 def test_rules_decide_by_the_longest_match(spark):
     urls = {"http://A.Org/x": ("a.org", "/x", "org/", "allow"), "https://m.example.org/es/1?q#f": ("m.example.org", "/es/1", "example.org/es/", "block"),
             "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"), "http://x.com/fr/": ("x.com", "/fr/", "com/fr/", "allow"),

@@ -77,7 +77,7 @@ def is_valid(kind: int, text: str) -> bool:
     if KINDS[kind] == "email":
         return next(emails(text), None) == (0, len(text))
     if KINDS[kind] == "ip":
-        return bool(IP.fullmatch(text)) and all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in text.split("."))
+        return bool(IP.fullmatch(text)) and all(len(p.lstrip("0")) < 4 and int(p[-3:]) <= 255 for p in text.split("."))
     number = digits(text)
     if KINDS[kind] == "card":
         return bool(CARD.fullmatch(text)) and 14 <= len(number) <= 19 and luhn(number)

@@ -28,6 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from quarry.session import table
 SEQUENCE = 2048
 SEPARATOR = 0
 GROUP = 8192
+# Documents whose token ids a task holds at a time.
+SLICE = 1024
 
 # Split pattern of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False, sequen
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary.value)
-        for batch in batches:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             rows, ids = [], []
             for doc_id, body in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 all_ids = body.tobytes() + end
@@ -175,9 +178,13 @@ def pack(pieces: DataFrame, groups: int, sequence: int = SEQUENCE, documents: in
     capacity, weights = np.array([sequence, documents, attention], float), np.array(weight)
 
     def fill(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        # Only the order is computed: sorting the table would copy all token ids.
+        large_first = pc.sort_indices(group.select(["length", "doc_id", "piece"]), sort_keys=[
+            ("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
         size = group["length"].to_numpy().astype(float)
-        found = best_fit(np.stack([size, np.ones_like(size), size ** 2], axis=1), capacity, weights, rule)
+        demand = np.stack([size, np.ones_like(size), size ** 2], axis=1)[large_first]
+        found = np.empty(len(size), np.int64)
+        found[large_first] = best_fit(demand, capacity, weights, rule)
         order = np.argsort(found, kind="stable")
         before = np.cumsum(size[order]) - size[order]
         first = np.concatenate([[True], found[order][1:] != found[order][:-1]])

@@ -36,7 +36,7 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def blocks(offsets: np.ndarray, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def blocks(offsets: np.ndarray, size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about `size` bytes together, so that memory does not
     follow the batch; a longer text is a range of its own."""
     n, i = len(offsets) - 1, 0

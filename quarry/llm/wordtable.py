@@ -74,7 +74,8 @@ class WordTable:
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text of a column; null counts as empty."""
         data, offsets = utf8(column)
-        for i, j in blocks(offsets):
+        # Long blocks: each looks its distinct words up once.
+        for i, j in blocks(offsets, 1 << 21):
             for k, ids in enumerate(self.block(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]), i):
                 whole = self.whole(data[offsets[k]:offsets[k + 1]].tobytes().decode())
                 yield ids if whole is None else whole

@@ -82,3 +82,27 @@ def naive_bayes_log_probs(df: DataFrame, label: str, tokens: str, smoothing: flo
         F.col("k.class").alias("class"), "term",
         F.log((F.col("k.n_c") + smoothing) / (n_docs + n_classes * smoothing)).alias("log_prior"),
         F.log((count + smoothing) / (F.col("k.total_c") + n_terms * smoothing)).alias("log_prob"))
+
+
+def term_weights(df: DataFrame, text: str, tokens: str, min_docs: int, vocab_size: int) -> DataFrame:
+    """Adds to every row the terms of a learned vocabulary that it holds, in
+    ascending order, with their counts and tf-idf weights.
+
+    The vocabulary has the terms of at least `min_docs` rows, and of these the
+    `vocab_size` most frequent ones.  It stays a table.  Rows with equal `text`
+    have equal tokens, so each text is weighted once.
+    """
+    n_rows = df.agg(F.count(F.lit(1))).scalar()
+    known = (term_statistics(df, tokens).filter(F.col("n_docs") >= min_docs)
+             .orderBy(F.col("n_total").desc(), "term").limit(vocab_size)
+             .select("term", F.log((n_rows + 1).cast("double") / (F.col("n_docs") + 1)).alias("idf")))
+    # A digest stands for the text, which would else travel with every term.
+    keyed = df.withColumn("_text_id", F.sha2(F.col(text).cast("binary"), 256))
+    counts = (keyed.select("_text_id", tokens).dropDuplicates(["_text_id"])
+              .select("_text_id", F.explode(tokens).alias("term")).groupBy("_text_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    found = counts.join(known, "term").groupBy("_text_id").agg(F.sort_array(F.collect_list(
+        F.struct("term", F.col("n").cast("int").alias("count"), (F.col("n") * F.col("idf")).alias("weight")))).alias("_found"))
+    none = F.array().cast("array<struct<term: string, count: int, weight: double>>")
+    out = keyed.join(found, "_text_id", "left").withColumn("_found", F.coalesce("_found", none))
+    return out.select(*df.columns, F.col("_found.term").alias("terms"), F.col("_found.count").alias("counts"),
+                      F.col("_found.weight").alias("weights"))

@@ -5,7 +5,9 @@ under the session's working folder, and returns the job's final output."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.plans import sms
 from quarry.session import work_dir
 from quarry.streaming import feed
 
@@ -80,6 +82,27 @@ def feed_daily_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.daily_authors(spark, out)
 
 
+def feed_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtags and most mentioned accounts of each day,
+    each message counted once however often it is delivered."""
+    out = work_dir(spark, "feed-unique")
+    feed.deduplicate(_source(spark, data_dir), out)
+    return feed.trending_tags(spark, out)
+
+
+def feed_spam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log odds of spam for every good feed message, by the naive-Bayes terms
+    learned from the labelled short messages."""
+    by_class = sms.spam_term_log_probs(spark, data_dir)
+    sign = F.when(F.col("class") == "spam", 1.0).when(F.col("class") == "ham", -1.0)
+    odds = by_class.groupBy("term").agg(F.sum(sign * F.col("log_prob")).alias("log_odds"),
+                                        F.sum(sign * F.col("log_prior")).alias("prior")).checkpoint()
+    first = odds.select("prior").first()
+    out = work_dir(spark, "feed-spam")
+    feed.filter_spam(_source(spark, data_dir), out, odds.drop("prior"), first.prior if first else 0.0, sms.kept_tokens)
+    return feed.spam_scores(spark, out)
+
+
 # Expected answers in DuckDB SQL over the stored feed table.  A good payload is one JSON
 # object whose text is a JSON string.
 _OBJECT = "coalesce(json_type(j) = 'OBJECT', false)"
@@ -145,3 +168,13 @@ FROM (SELECT received_at, floor((epoch_us(received_at) - epoch_us({_CREATED})) /
       FROM f WHERE {_OBJECT} AND {_CREATED} IS NOT NULL)
 GROUP BY 1
 """
+
+FEED_TRENDING_TAGS_SQL = f"""
+WITH {_FEED},
+t AS (SELECT created_at::DATE AS day, unnest(list_distinct(list_transform(
+             regexp_extract_all(lower(text), '(?:^|[^\\p{{L}}\\p{{Nd}}_])([#@][\\p{{L}}\\p{{Nd}}_]+)', 1), lambda x: x))) AS tag
+      FROM ({_FIRSTS}) WHERE text IS NOT NULL AND created_at IS NOT NULL),
+c AS (SELECT day, CASE WHEN tag[1] = '#' THEN 'hashtag' ELSE 'mention' END AS kind, tag[2:] AS tag, count(*) AS n FROM t GROUP BY ALL)
+SELECT day, kind, CAST(row_number() OVER (PARTITION BY day, kind ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
+FROM c QUALIFY rank <= 10
+"""

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.scalar import fixed_decimals, safe_ratio
 from quarry.operators.relational import lookup
@@ -278,3 +279,23 @@ def price_low_lookup(spark: SparkSession, data_dir: str, low: float | None = Non
 PRICE_LOW_LOOKUP_SQL = """
 SELECT DISTINCT ticker, Date, Open, Low, Close FROM stock_days WHERE Low = (SELECT min(Low) FROM stock_days)
 """
+
+
+def price_moving_average(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Each ticker's closing price by day, with the change from the previous
+    close in percent and the mean of the last `n` closes.  Days without a close
+    are left out; repeated rows count once."""
+    days = (table(spark, data_dir, "stock_days").select("ticker", "Date", "Close").filter(F.col("Close").isNotNull())
+            .dropDuplicates(["ticker", "Date"]))
+    order = Window.partitionBy("ticker").orderBy("Date")
+    before = F.lag("Close").over(order)
+    return days.select("ticker", "Date", "Close", F.try_divide(100 * (F.col("Close") - before), before).alias("change_pct"),
+                       F.avg("Close").over(order.rowsBetween(1 - n, 0)).alias("mean_close"))
+
+
+PRICE_MOVING_AVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT ticker, Date, Close FROM stock_days WHERE Close IS NOT NULL)
+SELECT ticker, Date, Close, 100 * (Close - lag(Close) OVER w) / nullif(lag(Close) OVER w, 0) AS change_pct,
+       avg(Close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_close
+FROM d WINDOW w AS (PARTITION BY ticker ORDER BY Date)
+"""

@@ -140,3 +140,12 @@ def session_compare_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     # Every model is fitted; the result recomputes its rows from the source.
     scaled.unpersist()
     return reduce(DataFrame.unionByName, parts)
+
+
+def session_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 10) -> DataFrame:
+    """Every session with its k-means cluster, numbered as in
+    `session_segments`, and its distance from the cluster's centre in scaled
+    space: the far ones are unusual."""
+    rows = sessions(spark, data_dir)
+    assigned, _ = _clusters(spark, scaled_vectors(rows)[0], k, seed)
+    return assigned.select(*rows.columns, "cluster", F.sqrt("d2").alias("distance"))

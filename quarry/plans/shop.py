@@ -96,3 +96,19 @@ SHOP_SPEND_BY_AVATAR_SQL = """
 SELECT Avatar, """ + ", ".join(f'avg({c}) AS "avg({c})"' for c in USAGE + [LABEL]) + """
 FROM (SELECT DISTINCT ON (Email) * FROM shop_customers) GROUP BY Avatar
 """
+
+
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spend of every customer by least squares on the usage figures,
+    fitted on the existing customers.  New customers (`is_new`) get a
+    prediction, existing ones also their residual.  Customers that lack a
+    usage figure are left out."""
+    features = assemble(USAGE)
+    model = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal").fit(
+        features.transform(usable_customers(spark, data_dir)))
+    old = customers(spark, data_dir).select("Email", *USAGE, LABEL, F.lit(False).alias("is_new"))
+    new = table(spark, data_dir, "shop_signups").select("Email", *USAGE, F.lit(None).cast("double").alias(LABEL),
+                                                        F.lit(True).alias("is_new"))
+    known = missing.drop_any(old.union(new).dropDuplicates(["Email", "is_new"]), subset=USAGE)
+    return model.transform(features.transform(known)).select(
+        "Email", "is_new", "prediction", (F.col(LABEL) - F.col("prediction")).alias("residual"))

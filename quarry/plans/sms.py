@@ -92,6 +92,25 @@ FROM s
 """
 
 
+def sms_term_weights(spark: SparkSession, data_dir: str, min_docs: int = 2, vocab_size: int = 1 << 18) -> DataFrame:
+    """Each message as counted and tf-idf-weighted terms of a vocabulary
+    learned from all messages."""
+    rows = textops.term_weights(kept_tokens(messages(spark, data_dir)), "text", "kept", min_docs, vocab_size)
+    return rows.select("class", "text", "terms", "counts", "weights")
+
+
+SMS_TERM_WEIGHTS_SQL = f"""
+WITH k AS (SELECT row_number() OVER () AS rid, class, text, {_KEPT_SQL} AS kept FROM sms_messages),
+t AS (SELECT rid, unnest(kept) AS term FROM k),
+v AS (SELECT term, ln(((SELECT count(*) FROM k) + 1.0) / (count(DISTINCT rid) + 1)) AS idf FROM t GROUP BY term
+      HAVING count(DISTINCT rid) >= 2 ORDER BY count(*) DESC, term LIMIT 262144),
+c AS (SELECT rid, term, CAST(count(*) AS INTEGER) AS n, count(*) * any_value(idf) AS w FROM t JOIN v USING (term) GROUP BY rid, term),
+l AS (SELECT rid, list(term ORDER BY term) AS terms, list(n ORDER BY term) AS counts, list(w ORDER BY term) AS weights FROM c GROUP BY rid)
+SELECT class, text, coalesce(terms, []) AS terms, coalesce(counts, []) AS counts, coalesce(weights, []) AS weights
+FROM k LEFT JOIN l USING (rid)
+"""
+
+
 def sms_hashed_term_counts(spark: SparkSession, data_dir: str, num_slots: int = 1 << 18) -> DataFrame:
     """Whitespace-token occurrences per hashed slot of 262,144."""
     tokens = messages(spark, data_dir).select(whitespace_tokens("text").alias("tokens"))

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.scalar import wall_micros
 from quarry.functions.text import unicode_word_tokens
@@ -271,6 +272,46 @@ def hourly_keyword_counts(spark: SparkSession, out: str) -> DataFrame:
             .groupBy("hour_start", "keyword").agg(F.sum("n").alias("n")))
 
 
+# A sign that starts a word, and the word behind it.
+TAG = r"(?<![\p{L}\p{Nd}_])[#@][\p{L}\p{Nd}_]+"
+
+
+def trending_tags(spark: SparkSession, out: str, top: int = 10) -> DataFrame:
+    """The `top` hashtags and mentions of each day of creation among the
+    messages that `deduplicate` delivered; a message counts once for a tag."""
+    rows = read_batches(spark, f"{out}/unique", UNIQUE_SCHEMA).filter(F.col("text").isNotNull() & F.col("created_at").isNotNull())
+    found = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TAG), F.lit(0)), F.lower))
+    tags = rows.select(F.to_date("created_at").alias("day"), F.explode(found).alias("tag"))
+    counts = tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n")).select(
+        "day", F.when(F.startswith("tag", F.lit("#")), "hashtag").otherwise("mention").alias("kind"),
+        F.substring("tag", 2, 1 << 30).alias("tag"), "n")
+    order = Window.partitionBy("day", "kind").orderBy(F.col("n").desc(), "tag")
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select("day", "kind", "rank", "tag", "n")
+
+
+SPAM_SCHEMA = "seq BIGINT, spam_log_odds DOUBLE, is_spam BOOLEAN"
+
+
+def filter_spam(stream: DataFrame, out: str, odds: DataFrame, prior: float, tokens: Callable[[DataFrame], DataFrame]) -> None:
+    """Log odds of spam for each good message: `prior` plus those of its terms
+    in the table `odds` (term, log_odds).  `tokens` adds the column `kept`."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good = parse_payload(batch).filter(reject_reason().isNull()).select("seq", "text")
+        terms = tokens(good.dropDuplicates(["seq"])).select("seq", F.explode("kept").alias("term"))
+        known = (terms.groupBy("seq", "term").agg(F.count(F.lit(1)).alias("n")).join(odds, "term")
+                      .groupBy("seq").agg(F.sum(F.col("n") * F.col("log_odds")).alias("by_terms")))
+        scored = good.select("seq").join(known, "seq", "left").select(
+            "seq", (F.lit(prior) + F.coalesce("by_terms", F.lit(0.0))).alias("spam_log_odds"))
+        write_once(scored.withColumn("is_spam", F.col("spam_log_odds") > 0), f"{out}/spam", batch_id)
+
+    run_until_done(stream, handle, f"{out}/_checkpoint")
+
+
+def spam_scores(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/spam", SPAM_SCHEMA)
+
+
 _EPOCH = "1970-01-01 00:00:00"
 
 

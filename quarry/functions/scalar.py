@@ -72,6 +72,18 @@ def strict_integer(c: Column | str, target: str = "int") -> Column:
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast(target))
 
 
+def whole_part(c: Column | str, target: str = "int") -> Column:
+    """Text holding a plain decimal number (optional sign, spaces around
+    allowed) as an integer of `target` type, its fraction cut off: `12.5` is
+    12.  Anything else, or a value out of the type's range, is null.  The
+    digits never pass through a double, so every 64-bit value stays exact."""
+    trimmed = F.trim(_col(c))
+    sign = F.regexp_extract(trimmed, r"^[+-]?", 0)
+    digits = F.regexp_extract(trimmed, r"^[+-]?([0-9]*)", 1)
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"),
+                  F.concat(sign, F.lit("0"), digits).try_cast(target))
+
+
 def safe_ratio(a: Column | str, b: Column | str) -> Column:
     """a / b as a double; a zero divisor gives null instead of an error."""
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import metrics, missing
 from quarry.operators.features import as_array, assemble
 from quarry.operators.split import side_by_key
-from quarry.session import table
+from quarry.session import table, work_dir
 
 FEATURES = ["Age", "Total_Purchase", "Account_Manager", "Years", "Num_Sites"]
 
@@ -65,14 +65,16 @@ def _score(model, rows: DataFrame) -> DataFrame:
                  .withColumn("predicted", (F.col("probability_1") > 0.5).cast("int")))
 
 
-def churn_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_train_and_score(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Fit on every labelled account and score the unlabelled ones; accounts
     that lack one of the features have no score and are left out.
 
-    The model's training AUC and accuracy, and its held-out AUC on a
-    repeatable 70/30 split, are reported by `churn_model_quality`."""
+    The quality of the same model (see `churn_model_quality`) is written as a
+    table to the folder `report`, by default a new one in the job's working
+    folder."""
     features = assemble(FEATURES)
-    model = _logistic(200).fit(features.transform(labelled(spark, data_dir)))
+    model, quality = _judged_model(spark, data_dir)
+    quality.write.parquet(report or work_dir(spark, "churn-model-quality"))
     new = accounts(spark, data_dir).filter(F.col("Churn").isNull()).dropna(subset=FEATURES)
     scored = _score(model, features.transform(new))
     return scored.select("Names", "Company", F.col("probability_1").alias("probability"),
@@ -84,6 +86,11 @@ def churn_model_quality(spark: SparkSession, data_dir: str, train_share: float =
     """Quality of the churn model: training AUC and accuracy of the model fit
     on all labelled rows, the majority-class share, and held-out AUC of a
     model fit on a repeatable 70% of them (split by the whole row)."""
+    return _judged_model(spark, data_dir, train_share, seed)[1]
+
+
+def _judged_model(spark: SparkSession, data_dir: str, train_share: float = 0.7, seed: int = 42):
+    """The model fit on all labelled rows, and its quality as one row."""
     features = assemble(FEATURES)
     rows = features.transform(labelled(spark, data_dir))
     keyed = rows.withColumn("side", side_by_key(["Names", "Company", "Onboard_date"] + FEATURES,
@@ -94,7 +101,7 @@ def churn_model_quality(spark: SparkSession, data_dir: str, train_share: float =
     full = _score(whole, rows)
     held = _score(part, keyed.filter(F.col("side") == "test"))
     base = rows.agg(F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_share"))
-    return base.select(
+    return whole, base.select(
         metrics.auc(full, "probability_1", "label").select("auc").scalar().alias("train_auc"),
         metrics.classification_quality(full, "label", "predicted").select("accuracy").scalar()
             .alias("train_accuracy"),

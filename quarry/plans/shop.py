@@ -15,7 +15,7 @@ from quarry.functions.scalar import email_domain
 from quarry.operators import metrics, missing, stats
 from quarry.operators.features import assemble
 from quarry.operators.split import side_by_key
-from quarry.session import table
+from quarry.session import table, work_dir
 
 USAGE = ["Avg_Session_Length", "Time_on_App", "Time_on_Website", "Length_of_Membership"]
 LABEL = "Yearly_Amount_Spent"
@@ -43,10 +43,12 @@ def spend_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_regression(spark: SparkSession, data_dir: str, train_share: float = 0.7,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, report: str | None = None) -> DataFrame:
     """Least squares of yearly spend on four usage figures, split by Email;
-    error figures on the held-out customers.  Customers dropped for a
-    missing model column are counted by `spend_input_counts`."""
+    error figures on the held-out customers.  The counts of customers read
+    and dropped (`spend_input_counts`) are written as a table to the folder
+    `report`, by default a new one in the job's working folder."""
+    spend_input_counts(spark, data_dir).write.parquet(report or work_dir(spark, "spend-input-counts"))
     rows = usable_customers(spark, data_dir).withColumn("side", side_by_key(["Email"], train_share, seed))
     features = assemble(USAGE)
     train = features.transform(rows.filter(F.col("side") == "train"))

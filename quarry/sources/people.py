@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quarry.functions.scalar import strict_integer
+from quarry.functions.scalar import strict_integer, whole_part
 from quarry.operators import missing, relational
 from quarry.sources import files
 
@@ -62,16 +62,21 @@ def field_count(line) -> "F.Column":
     return F.regexp_count(F.regexp_replace(line, _QUOTED, "Q"), F.lit(SEP)) + 1
 
 
+def line_fields(line) -> "F.Column":
+    """The fields of one line as a struct of texts, by position."""
+    text_schema = ", ".join(f"`{c}` STRING" for c in PERSON_COLUMNS)
+    return F.from_csv(line, text_schema, {"sep": SEP, "quote": '"', "escape": '"',
+                                          "ignoreLeadingWhiteSpace": "false",
+                                          "ignoreTrailingWhiteSpace": "false"})
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Data lines that do not fit the person schema, with a reason:
     `field_count` for other than four fields, else `bad_value` when a
     non-empty age, phone or birth year is not an integer of its type.
     A drop delivered twice gives one row per (batch_id, line_no)."""
     data = lines.filter(F.col("line_no") > 0).dropDuplicates(["batch_id", "line_no"])
-    text_schema = ", ".join(f"`{c}` STRING" for c in PERSON_COLUMNS)
-    fields = F.from_csv(F.col("line"), text_schema, {"sep": SEP, "quote": '"', "escape": '"',
-                                                      "ignoreLeadingWhiteSpace": "false",
-                                                      "ignoreTrailingWhiteSpace": "false"})
+    fields = line_fields(F.col("line"))
 
     def wrong(name: str, target: str):
         v = fields[name]
@@ -90,6 +95,28 @@ def quarantine(spark: SparkSession, bad: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def register_rows(lines: DataFrame) -> DataFrame:
+    """One typed person per data line (batch_id, line_no), numbers read
+    leniently; a value that is no number is null and the row stays."""
+    once = lines.filter(F.col("line_no") > 0).groupBy("batch_id", "line_no").agg(F.min("line").alias("line"))
+    fields = once.select("batch_id", "line_no", line_fields(F.col("line")).alias("f"))
+    return fields.select("batch_id", "line_no", F.nullif(F.col("f.Nombre"), F.lit("")).alias("Nombre"),
+                         whole_part(F.col("f.Edad"), "int").alias("Edad"), whole_part(F.col("f.Telefono"), "bigint").alias("Telefono"),
+                         whole_part(F.col("f.anio_nacimiento"), "int").alias("anio_nacimiento"))
+
+
+def load_register(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Add the lines that the register table at `path` does not hold yet, and
+    return the table.  Loading drops again, also after a load that stopped
+    half-way, adds only what is missing."""
+    rows = register_rows(lines)
+    # An empty append creates the table on the first load.
+    rows.limit(0).write.mode("append").parquet(path)
+    held = spark.read.parquet(path).select("batch_id", "line_no")
+    rows.join(held, ["batch_id", "line_no"], "left_anti").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def merge_drops(spark: SparkSession, typed_paths: list[str], text_paths: list[str], out_dir: str) -> DataFrame:
     """Merge drops read with declared types and drops read as text.
 

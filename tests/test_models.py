@@ -30,8 +30,10 @@ def test_crew_models(spark, sf_small):
     assert abs(diag.min_residual - resid.min()) < 1e-6 and abs(diag.max_residual - resid.max()) < 1e-6
 
 
-def test_spend_models(spark, sf_small):
-    row = shop.spend_regression(spark, sf_small).collect()[0]
+def test_spend_models(spark, sf_small, scratch_dir):
+    row = shop.spend_regression(spark, sf_small, report=f"{scratch_dir}/counts").collect()[0]
+    reported = spark.read.parquet(f"{scratch_dir}/counts").collect()
+    assert reported == shop.spend_input_counts(spark, sf_small).collect()
     n = row.n_train + row.n_test
     assert n == shop.usable_customers(spark, sf_small).count()
     assert row.r2 >= 0.95 and (n <= 1000 or 0.25 <= row.n_test / n <= 0.35)
@@ -63,7 +65,7 @@ def _newton_logit(x, y):
     return w
 
 
-def test_churn(spark, sf_small, odd_dir):
+def test_churn(spark, sf_small, odd_dir, scratch_dir):
     for d in (sf_small, odd_dir):
         assert_same(churn.churn_onboard_by_year(spark, d), churn.CHURN_ONBOARD_BY_YEAR_SQL, d)
     got = {r.term: r.coefficient for r in churn.churn_logreg_coefficients(spark, sf_small).collect()}
@@ -71,11 +73,12 @@ def test_churn(spark, sf_small, odd_dir):
     want = _newton_logit(pdf[churn.FEATURES].to_numpy(float), pdf["label"].to_numpy(float))
     for name, w in zip(churn.FEATURES + ["intercept"], want):
         assert abs(got[name] - w) <= 1e-4 * max(1, abs(w)), (name, got[name], w)
-    scored = churn.churn_train_and_score(spark, sf_small)
+    scored = churn.churn_train_and_score(spark, sf_small, report=f"{scratch_dir}/quality")
     assert scored.count() == churn.accounts(spark, sf_small).filter("Churn IS NULL").count()
     assert scored.filter((F.col("probability") > 0.5).cast("int") != F.col("prediction")).count() == 0
-    q = churn.churn_model_quality(spark, sf_small).collect()[0]
+    q, reported = churn.churn_model_quality(spark, sf_small).first(), spark.read.parquet(f"{scratch_dir}/quality").first()
     assert q.train_auc >= 0.8 and q.train_accuracy > q.majority_share
+    assert all(abs(q[c] - reported[c]) < 1e-9 for c in q.asDict())
 
 
 def test_colleges(spark, sf_small):

@@ -51,6 +51,31 @@ def test_bad_lines(spark):
     assert bad == {2: "bad_value", 3: "bad_value", 5: "field_count", 6: "field_count", 7: "bad_value"}
 
 
+def test_person_register(spark, scratch_dir):
+    # Made-up lines with every way of writing a number.
+    more = ["Dec;-3.99;9223372036854775807;1990.", "Out;3000000000;9223372036854775808;.5", "Exp;1e3; +7 ;1.2.3", ";;;"]
+    old = [(1, i, line) for i, line in enumerate(DROP.rstrip("\n").split("\n"))]
+    new = [(2, i, line) for i, line in enumerate(["header", *more])]
+    schema, path = "batch_id long, line_no int, line string", f"{scratch_dir}/register"
+    people.load_register(spark, spark.createDataFrame(old + old, schema), path)
+    got = people.load_register(spark, spark.createDataFrame(old + new, schema), path)
+    rows = {(r[0], r[1]): tuple(r[2:]) for r in got.collect()}
+    assert got.count() == len(rows) == len(old) + len(new) - 2
+    assert rows[1, 2] == ("Lopez; Eva", None, 123, 1980) and rows[1, 3] == ("  Padded  ", 12, 99999999999, None)
+    assert [rows[2, i] for i in range(1, 5)] == [
+        ("Dec", -3, 9223372036854775807, 1990), ("Out", None, None, 0), ("Exp", None, 7, None), (None, None, None, None)]
+
+
+def test_register_names_equal_the_text_load(spark, odd_dir):
+    from collections import Counter
+    got = people_plan.people_register(spark, odd_dir)
+    lines = spark.read.parquet(os.path.join(odd_dir, "people_lines.parquet")).filter("line_no > 0")
+    assert got.count() == lines.select("batch_id", "line_no").distinct().count()
+    texts = [r.line for r in lines.groupBy("batch_id", "line_no").agg(F.min("line").alias("line")).collect()]
+    want = Counter((next(csv.reader([t], delimiter=";"), [""]) or [""])[0] or None for t in texts if t is not None)
+    assert +(want - Counter(r.Nombre for r in got.collect())) == Counter()
+
+
 def test_people_bad_lines_query(spark, sf_small, odd_dir):
     int_re = re.compile(r"^\s*[+-]?[0-9]+\s*$")
     for d in (sf_small, odd_dir):

@@ -81,6 +81,7 @@ class Aligner:
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
         self.b = Vocabulary([bytes([int(p[3:-1], 16)]) if self._pieces.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(names)])
+        self._decimals, self._used = decimals(max(len(tokens), len(names)))
 
     def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """For A and B: all ids one behind the other, and how many each text has."""
@@ -90,6 +91,12 @@ class Aligner:
             sides.append((np.fromiter(chain.from_iterable(found), np.int64, n.sum()), n))
         return tuple(sides)
 
+    def written(self, ids: np.ndarray, mark: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The ids in decimal, each with its mark behind it, and how many bytes each takes."""
+        text, used = self._decimals[ids], self._used[ids]
+        text[:, -1] = mark
+        return text[used].tobytes(), used.sum(axis=1)
+
     def exact(self, vocabulary: Vocabulary, ids: np.ndarray, n: np.ndarray, data: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Which texts their tokens give back byte by byte."""
         ends = np.concatenate([[0], np.cumsum(vocabulary.size[ids])])[np.cumsum(n)]
@@ -124,15 +131,16 @@ def lockstep(end_a: np.ndarray, end_b: np.ndarray, first_a: np.ndarray, first_b:
     return links_a[order], links_b[order], np.sort(np.concatenate(cuts))
 
 
-def decimals(ids: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in decimal, each with the mark behind it, as one byte array;
-    and how many bytes each takes."""
-    width = len(str(int(ids.max()))) if len(ids) else 1
-    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1)
-    text = np.concatenate([(digits % 10 + ord("0")).astype(np.uint8), mark[:, None]], axis=1)
-    shown = np.ones(text.shape, bool)
-    shown[:, :width - 1] = digits[:, :-1] > 0
-    return text[shown], shown.sum(axis=1)
+def decimals(top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every number below `top` in decimal, right-aligned with a free last
+    place, and which places are in use."""
+    width = len(str(top))
+    digits = np.arange(top)[:, None] // 10 ** np.arange(width - 1, -1, -1)
+    text = np.zeros((top, width + 1), np.uint8)
+    text[:, :-1] = digits % 10 + ord("0")
+    used = np.ones(text.shape, bool)
+    used[:, :width - 1] = digits[:, :-1] > 0
+    return text, used
 
 
 def align(aligner: Aligner, data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
@@ -160,8 +168,8 @@ def align(aligner: Aligner, data: np.ndarray, offsets: np.ndarray) -> list[tuple
     ids[np.arange(len(ids_a)) + np.repeat(upto_b - in_b, in_a)] = ids_a
     ids[np.arange(len(ids_b)) + np.repeat(upto_a, in_b)] = ids_b
     mark[upto_a + upto_b - in_b - 1], mark[upto_a + upto_b - 1] = ord("|"), ord(";")
-    written, width = decimals(ids, mark)
-    written, edges = written.tobytes(), np.concatenate([[0], np.cumsum(width)])[np.cumsum(n_a + n_b)]
+    written, width = aligner.written(ids, mark)
+    edges = np.concatenate([[0], np.cumsum(width)])[np.cumsum(n_a + n_b)]
 
     text_of = np.repeat(np.arange(len(n_a)), n_a)[links_a]
     n_links = np.bincount(text_of, minlength=len(n_a))

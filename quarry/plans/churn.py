@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics, missing
 from quarry.operators.features import as_array, assemble
+from quarry.operators.models import ModelVersions
 from quarry.operators.split import side_by_key
 from quarry.session import table, work_dir
 
@@ -107,3 +109,20 @@ def _judged_model(spark: SparkSession, data_dir: str, train_share: float = 0.7,
             .alias("train_accuracy"),
         "majority_share",
         metrics.auc(held, "probability_1", "label").select("auc").scalar().alias("held_out_auc"))
+
+
+def churn_model_versions(spark: SparkSession, data_dir: str, before: str = "2014-01-01", folder: str | None = None) -> DataFrame:
+    """Scores of the unlabelled accounts by two saved versions of the churn
+    model: one fitted on the accounts onboarded before a date, the next one on
+    all labelled accounts.  Only loaded models score.
+
+    `folder` keeps the versions, by default a new one in the job's working
+    folder.  In a folder that holds versions already, the new ones follow them."""
+    rows, saved = labelled(spark, data_dir), ModelVersions(spark, folder or work_dir(spark, "churn-models"))
+    stages = Pipeline(stages=[assemble(FEATURES), _logistic(200)])
+    parts = [(rows.filter(F.col("Onboard_date") < F.lit(before).cast("timestamp_ntz")), f"onboarded before {before}"), (rows, "all labelled accounts")]
+    numbers = [saved.save(stages.fit(part), note) for part, note in parts]
+    new = accounts(spark, data_dir).filter(F.col("Churn").isNull()).dropna(subset=FEATURES)
+    first, second = (_score(saved.load(n), new).select(F.lit(n).alias("version"), "Names", "Company", F.col("probability_1").alias("probability"))
+                     for n in numbers)
+    return first.union(second)

@@ -75,6 +75,19 @@ def spend_linreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_coefficients(model, USAGE, spark)
 
 
+def spend_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which usage figures drive yearly spend: standard error, t value and
+    two-sided p value of each coefficient of `spend_linreg_coefficients`.  A p
+    value below 1e-9 is given as 0."""
+    rows = assemble(USAGE).transform(usable_customers(spark, data_dir))
+    model = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal").fit(rows)
+    fit = model.summary
+    tests = [[float(v) for v in figures] for figures in (fit.coefficientStandardErrors, fit.tValues, fit.pValues)]
+    found = spark.createDataFrame(list(zip(USAGE + ["intercept"], [*map(float, model.coefficients), float(model.intercept)], *tests)),
+                                  "term string, coefficient double, std_error double, t_value double, p_value double")
+    return found.withColumn("p_value", F.when(F.col("p_value") < 1e-9, 0.0).otherwise(F.col("p_value")))
+
+
 def customer_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per lower-cased e-mail domain (null is a group)."""
     return (customers(spark, data_dir).select("Email").distinct()

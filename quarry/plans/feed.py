@@ -103,6 +103,30 @@ def feed_spam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.spam_scores(spark, out)
 
 
+def feed_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions of the feed's authors, each ended by a pause of an
+    hour; redelivered copies don't count."""
+    out = work_dir(spark, "feed-sessions")
+    feed.follow_authors(_source(spark, data_dir), out)
+    return feed.author_sessions(spark, out)
+
+
+def feed_common_words(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Words that make up at least 1% of all words of their language, with
+    counts from a small sketch."""
+    out = work_dir(spark, "feed-words")
+    feed.sketch_words(_source(spark, data_dir), out)
+    return feed.common_words(spark, out, share)
+
+
+def feed_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that mention an author within an hour of that author's own
+    message, as a live join of the feed with itself finds them."""
+    out = work_dir(spark, "feed-replies")
+    feed.match_replies(_source(spark, data_dir), _source(spark, data_dir), out)
+    return feed.quick_replies(spark, out)
+
+
 # Expected answers in DuckDB SQL over the stored feed table.  A good payload is one JSON
 # object whose text is a JSON string.
 _OBJECT = "coalesce(json_type(j) = 'OBJECT', false)"
@@ -146,7 +170,9 @@ FROM f WHERE {_GOOD} AND len({_MATCHED}) > 0
 _FIRSTS = f"""
 SELECT (j->>'$.id')::BIGINT AS id, min(seq) AS seq, arg_min(received_at, seq) AS received_at,
        arg_min(CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j->>'$.text' END, seq) AS text,
-       arg_min({_CREATED}, seq) AS created_at, arg_min({_MATCHED}, seq) AS matched
+       arg_min({_CREATED}, seq) AS created_at, arg_min({_MATCHED}, seq) AS matched,
+       arg_min(CASE WHEN json_type(j, '$.user.handle') = 'VARCHAR' THEN j->>'$.user.handle' END, seq) AS handle,
+       arg_min(CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN j->>'$.lang' END, seq) AS lang
 FROM f WHERE {_OBJECT} AND json_type(j, '$.id') IN {_INT} GROUP BY 1
 """
 
@@ -178,3 +204,24 @@ c AS (SELECT day, CASE WHEN tag[1] = '#' THEN 'hashtag' ELSE 'mention' END AS ki
 SELECT day, kind, CAST(row_number() OVER (PARTITION BY day, kind ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
 FROM c QUALIFY rank <= 10
 """
+
+FEED_AUTHOR_SESSIONS_SQL = f"""
+WITH {_FEED}, m AS (SELECT handle, created_at FROM ({_FIRSTS}) WHERE handle IS NOT NULL AND created_at IS NOT NULL),
+o AS (SELECT *, coalesce(created_at - lag(created_at) OVER w < INTERVAL 1 HOUR, false) AS goes_on FROM m WINDOW w AS (PARTITION BY handle ORDER BY created_at)),
+s AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY handle ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session FROM o)
+SELECT handle, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_messages FROM s GROUP BY handle, session
+"""
+
+FEED_QUICK_REPLIES_SQL = f"""
+WITH {_FEED}, m AS (SELECT id, handle, created_at, text FROM ({_FIRSTS}) WHERE created_at IS NOT NULL),
+r AS (SELECT id, created_at, unnest(list_distinct(regexp_extract_all(lower(text), '(?:^|[^\\p{{L}}\\p{{Nd}}_])@([\\p{{L}}\\p{{Nd}}_]+)', 1))) AS mentioned
+      FROM m WHERE text IS NOT NULL)
+SELECT m.id AS message_id, r.id AS reply_id, handle, date_diff('second', m.created_at, r.created_at) AS delay_seconds
+FROM m JOIN r ON lower(handle) = mentioned AND m.id <> r.id AND r.created_at BETWEEN m.created_at AND m.created_at + INTERVAL 1 HOUR
+"""
+
+# Exact counts, and the share of each word, of which the sketch's counts are estimates.
+FEED_WORD_COUNTS_SQL = f"""
+WITH {_FEED}, w AS (SELECT lang, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}_]+')) AS word FROM ({_FIRSTS}) WHERE text IS NOT NULL)
+SELECT lang, word, count(*) AS n, sum(count(*)) OVER (PARTITION BY lang) AS n_words FROM w GROUP BY lang, word
+"""

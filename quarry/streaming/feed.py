@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.scalar import wall_micros
 from quarry.functions.text import unicode_word_tokens
+from quarry.operators.temporal import SECOND, joined_sessions
 
 FEED_SCHEMA = "seq BIGINT, received_at TIMESTAMP_NTZ, payload STRING"
 # Topic words tracked by the keyword jobs.
@@ -214,14 +215,16 @@ def keyword_matches(spark: SparkSession, out: str) -> DataFrame:
 
 
 MARK_SCHEMA = "last_received TIMESTAMP_NTZ"
-UNIQUE_SCHEMA = "id BIGINT, seq BIGINT, received_at TIMESTAMP_NTZ, text STRING, created_at TIMESTAMP_NTZ"
+UNIQUE_SCHEMA = ("id BIGINT, seq BIGINT, received_at TIMESTAMP_NTZ, text STRING, created_at TIMESTAMP_NTZ, "
+                 "handle STRING, lang STRING")
 HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, keyword STRING, n BIGINT"
 
 
 def deduplicate(stream: DataFrame, out: str, copy_window: str = "10 minutes",
-                keywords: tuple[str, ...] = KEYWORDS) -> None:
+                keywords: tuple[str, ...] = KEYWORDS, also: Callable[[DataFrame, int], None] | None = None) -> None:
     """First arrival of each message id, and hourly keyword counts of those
-    first arrivals by creation time.
+    first arrivals by creation time.  `also` gets each batch's first arrivals
+    and its number, for further figures on them.
 
     Within a batch the smallest seq per id wins.  An id already delivered by
     an earlier batch is dropped.  Copies arrive within `copy_window` of the
@@ -234,8 +237,8 @@ def deduplicate(stream: DataFrame, out: str, copy_window: str = "10 minutes",
         spark = batch.sparkSession
         parsed = parse_payload(batch).filter(F.col("is_object") & F.col("id").isNotNull())
         first = (parsed.groupBy("id")
-                       .agg(F.min_by(F.struct("seq", "received_at", "text", "created_at"), F.col("seq")).alias("r"))
-                       .select("id", "r.seq", "r.received_at", "r.text", "r.created_at"))
+                       .agg(F.min_by(F.struct("seq", "received_at", "text", "created_at", "handle", "lang"), F.col("seq")).alias("r"))
+                       .select("id", "r.*"))
         span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"),
                          (F.min("received_at") - F.expr(f"INTERVAL {copy_window}")).alias("horizon")).first()
         fresh = first
@@ -256,6 +259,8 @@ def deduplicate(stream: DataFrame, out: str, copy_window: str = "10 minutes",
                                  F.explode(matched_keywords(F.col("text"), keywords)).alias("keyword")))
         write_once(mentions.groupBy("hour_start", "keyword").agg(F.count(F.lit(1)).alias("n")),
                    f"{out}/hourly", batch_id)
+        if also:
+            also(fresh, batch_id)
         if span.hi is not None:
             write_once(spark.createDataFrame([(span.hi,)], MARK_SCHEMA), f"{out}/marks", batch_id)
         fresh.unpersist()
@@ -289,6 +294,91 @@ def trending_tags(spark: SparkSession, out: str, top: int = 10) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select("day", "kind", "rank", "tag", "n")
 
 
+SESSION_SCHEMA = "handle STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_messages BIGINT"
+
+
+def follow_authors(stream: DataFrame, out: str, pause: int = 3600 * SECOND) -> None:
+    """Activity sessions of each author within every batch.  A late message can
+    join two sessions, so `author_sessions` joins those of all batches."""
+
+    def parts(fresh: DataFrame, batch_id: int) -> None:
+        known = fresh.filter(F.col("handle").isNotNull() & F.col("created_at").isNotNull())
+        each = known.groupBy("handle", "created_at").agg(F.count(F.lit(1)).alias("n_messages"))
+        write_once(joined_sessions(each.select("handle", F.col("created_at").alias("session_start"), F.col("created_at").alias("session_end"),
+                                               "n_messages"), "handle", pause), f"{out}/sessions", batch_id)
+
+    deduplicate(stream, out, also=parts)
+
+
+def author_sessions(spark: SparkSession, out: str, pause: int = 3600 * SECOND) -> DataFrame:
+    """The sessions so far, those still open included."""
+    return joined_sessions(read_batches(spark, f"{out}/sessions", SESSION_SCHEMA), "handle", pause)
+
+
+# Words that a sketch follows at a time.  Its counts are off by at most 3.5 / 16384
+# of all words, however many batches are merged.
+FOLLOWED = 10_000
+WORDS_SCHEMA = ("lang STRING, n_words BIGINT, sketch STRUCT<sketch: BINARY, maxItemsTracked: INT, itemDataType: STRING, "
+                "itemDataTypeDDL: STRING>")
+
+
+def sketch_words(stream: DataFrame, out: str) -> None:
+    """Per batch and language: the number of words, and a sketch of the
+    frequent ones whose size doesn't follow the vocabulary."""
+
+    def part(fresh: DataFrame, batch_id: int) -> None:
+        words = fresh.filter(F.col("text").isNotNull()).select("lang", F.explode(unicode_word_tokens(F.col("text"))).alias("word"))
+        write_once(words.groupBy("lang").agg(F.count(F.lit(1)).alias("n_words"),
+                                             F.expr(f"approx_top_k_accumulate(word, {FOLLOWED})").alias("sketch")), f"{out}/words", batch_id)
+
+    deduplicate(stream, out, also=part)
+
+
+def common_words(spark: SparkSession, out: str, share: float = 0.01) -> DataFrame:
+    """Words that make up at least `share` of their language, with estimated
+    counts.  The limit lies 5% lower, so that no estimate misses such a word."""
+    least = 0.95 * share
+    merged = read_batches(spark, f"{out}/words", WORDS_SCHEMA).groupBy("lang").agg(
+        F.sum("n_words").alias("n_words"), F.expr(f"approx_top_k_combine(sketch, {FOLLOWED})").alias("sketch"))
+    return (merged.select("lang", "n_words", F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(1 / least) + 1})")).alias("w"))
+                  .filter(F.col("w.count") >= least * F.col("n_words")).select("lang", F.col("w.item").alias("word"), F.col("w.count").alias("n")))
+
+
+REPLY_SCHEMA = "message_id BIGINT, reply_id BIGINT, handle STRING, delay_seconds BIGINT"
+
+
+def match_replies(stream: DataFrame, mentions: DataFrame, out: str, within: str = "1 hour", lateness: str = "7 hours") -> None:
+    """Pairs of a message and one that mentions its author, created at the same
+    time or up to `within` later.
+
+    Both arguments are streams over the feed.  Either message of a pair may
+    arrive first: each side waits in the join's state until the watermarks show
+    that no partner can come any more."""
+    def firsts(feed: DataFrame) -> DataFrame:
+        known = parse_payload(feed).filter(F.col("is_object") & F.col("id").isNotNull() & F.col("created_at").isNotNull())
+        return known.withColumn("created", as_instant(F.col("created_at"))).withWatermark("created", lateness).dropDuplicatesWithinWatermark(["id"])
+
+    written = firsts(stream).filter(F.col("handle").isNotNull()).select(
+        F.col("id").alias("message_id"), "handle", F.lower("handle").alias("author"), "created")
+    named = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TAG), F.lit(0)), F.lower))
+    replies = firsts(mentions).select(F.col("id").alias("reply_id"), F.explode(named).alias("tag"), F.col("created").alias("replied"))
+    replies = replies.filter(F.startswith("tag", F.lit("@"))).withColumn("mentioned", F.substring("tag", 2, 1 << 30))
+    pairs = written.join(replies, F.expr(f"author = mentioned and replied >= created and replied <= created + interval {within}"))
+    found = pairs.filter("message_id <> reply_id").select(
+        "message_id", "reply_id", "handle", (F.unix_seconds("replied") - F.unix_seconds("created")).alias("delay_seconds"))
+    query = (found.writeStream.outputMode("append").format("parquet").option("path", f"{out}/replies")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def quick_replies(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(REPLY_SCHEMA).parquet(f"{out}/replies")
+
+
+
+
 SPAM_SCHEMA = "seq BIGINT, spam_log_odds DOUBLE, is_spam BOOLEAN"
 
 

@@ -50,6 +50,16 @@ def union_by_position(left: DataFrame, right: DataFrame, as_text: bool = False)
     return left.union(right)
 
 
+def count_differences(left: DataFrame, right: DataFrame, n_left: str, n_right: str) -> DataFrame:
+    """Rows that two tables don't hold equally often, with how often each holds
+    them.  Nulls equal each other; columns match by position and keep the
+    names of the left."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = left.select("*", one.alias(n_left), none.alias(n_right)).union(right.select("*", none, one))
+    return (both.groupBy(*[column(c) for c in left.columns]).agg(F.sum(n_left).alias(n_left), F.sum(n_right).alias(n_right))
+                .filter(column(n_left) != column(n_right)))
+
+
 def cast_to(df: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     """Select columns by position and convert each to the requested type;
     a value that does not convert becomes null."""

@@ -7,7 +7,8 @@ SibSp, Parch, Ticket, Fare, Cabin, Embarked.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,3 +276,18 @@ def survival_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model, usable = survival_model(spark, data_dir)
     return _scored(model, usable).select("PassengerId", "side", F.col("p1").alias("probability"),
                                           F.col("predicted").alias("prediction"))
+
+
+def survival_tree_categories(spark: SparkSession, data_dir: str, most_values: int = 20) -> DataFrame:
+    """What a survival tree rests on, when it finds out itself which numeric
+    inputs are really categories: those with at most `most_values` different
+    values.  The tree may part a category's values in any way and cuts other
+    inputs at a threshold.  All passengers with a known age."""
+    rows = assemble(SURVIVAL_NUMERIC, output="raw").transform(missing.drop_any(passengers(spark, data_dir), subset=["Age"]))
+    stages = [VectorIndexer(inputCol="raw", outputCol="features", maxCategories=most_values),
+              DecisionTreeClassifier(featuresCol="features", labelCol="Survived", maxDepth=5, maxBins=max(32, most_values))]
+    indexer, tree = fit_pipeline(stages, rows).stages
+    found = spark.createDataFrame([(c, k in indexer.categoryMaps, float(tree.featureImportances[k])) for k, c in enumerate(SURVIVAL_NUMERIC)],
+                                  "feature string, is_category boolean, importance double")
+    counts = rows.select([F.count_distinct(c).alias(c) for c in SURVIVAL_NUMERIC]).unpivot([], SURVIVAL_NUMERIC, "feature", "n_values")
+    return counts.join(F.broadcast(found), "feature").select("feature", "n_values", "is_category", "importance")

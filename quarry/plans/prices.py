@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -299,3 +301,54 @@ SELECT ticker, Date, Close, 100 * (Close - lag(Close) OVER w) / nullif(lag(Close
        avg(Close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_close
 FROM d WINDOW w AS (PARTITION BY ticker ORDER BY Date)
 """
+
+
+def _block_correlations(rows: pa.Table) -> pa.Table:
+    """Correlations between the tickers of two blocks, by matrix products over
+    days.  `side` tells the rows of the one block from those of the other; a
+    block that meets itself (`x` equals `y`) comes once, as side 0."""
+    side, change = rows["side"].to_numpy(), rows["change_pct"].to_numpy()
+    tickers, ticker = np.unique(rows["ticker"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+    days, day = np.unique(rows["Date"].cast(pa.int32()).to_numpy(), return_inverse=True)
+    alone = rows["x"][0] == rows["y"][0]
+    left, right = (np.unique(ticker[side == s]) for s in (0, 0 if alone else 1))
+    known, value = np.zeros((len(days), len(tickers))), np.zeros((len(days), len(tickers)))
+    known[day, ticker], value[day, ticker] = 1, change
+    # Centred changes keep the differences of large sums exact enough.
+    value -= known * (value.sum(axis=0) / known.sum(axis=0))
+    (ka, xa), (kb, xb) = ((known[:, t], value[:, t]) for t in (left, right))
+    n, sum_a, sum_b = ka.T @ kb, xa.T @ kb, ka.T @ xb
+    squares_a, squares_b, products = (xa ** 2).T @ kb, ka.T @ xb ** 2, xa.T @ xb
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_a, spread_b = squares_a - sum_a ** 2 / n, squares_b - sum_b ** 2 / n
+        steady = (spread_a <= 1e-12 * squares_a) | (spread_b <= 1e-12 * squares_b)
+        found = (products - sum_a * sum_b / n) / np.sqrt(spread_a * spread_b)
+    a, b = np.nonzero((n >= 2) & ((left[:, None] < right[None, :]) | (not alone)))
+    # Names are sorted, so the smaller number is the earlier name.
+    first, second = np.minimum(left[a], right[b]), np.maximum(left[a], right[b])
+    return pa.table({"ticker_a": pa.array(tickers[first].tolist(), pa.string()), "ticker_b": pa.array(tickers[second].tolist(), pa.string()),
+                     "n_days": pa.array(n[a, b].astype(np.int64)),
+                     "correlation": pa.array(np.clip(found[a, b], -1, 1), mask=steady[a, b])})
+
+
+def ticker_correlation(spark: SparkSession, data_dir: str, block: int = 256) -> DataFrame:
+    """Correlation of the daily price changes of every two tickers over the
+    days on which both have one.
+
+    Tickers are dealt into blocks of about `block`.  Each two blocks are one
+    task, which holds their changes as matrices of days and tickers."""
+    changes = price_moving_average(spark, data_dir).filter(F.col("change_pct").isNotNull()).select("ticker", "Date", "change_pct")
+    blocks = max(1, -(-changes.select("ticker").distinct().count() // block))
+    own, other = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"), F.col("other")
+    met = changes.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pairs = met.select("ticker", "Date", "change_pct", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                       (F.col("own") > other).cast("int").alias("side"))
+    return pairs.groupBy("x", "y").applyInArrow(_block_correlations, "ticker_a string, ticker_b string, n_days long, correlation double")
+
+
+TICKER_CORRELATION_SQL = f"""
+WITH c AS (SELECT ticker, Date, change_pct AS x FROM ({PRICE_MOVING_AVERAGE_SQL}) WHERE change_pct IS NOT NULL)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_days,
+       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+FROM c a JOIN c b ON a.Date = b.Date AND a.ticker < b.ticker GROUP BY ALL HAVING count(*) >= 2
+"""

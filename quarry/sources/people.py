@@ -53,6 +53,12 @@ def merge_by_position(left: DataFrame, right: DataFrame) -> DataFrame:
     return relational.union_by_position(left, right, as_text=True)
 
 
+def load_differences(typed: DataFrame, text: DataFrame) -> DataFrame:
+    """Rows that a typed and an all-text load of the same drops don't share,
+    with their number in each (`n_typed`, `n_text`)."""
+    return relational.count_differences(as_text(typed), text, "n_typed", "n_text")
+
+
 # Fields of a line outside double quotes: a quoted field may hold `;` and
 # doubled quotes.
 _QUOTED = '"(?:[^"]|"")*"'

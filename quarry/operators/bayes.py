@@ -25,8 +25,7 @@ from quarry.session import ensure_checkpoint_dir
 
 @dataclass
 class WeightedTermModel:
-    idf: DataFrame          # term, idf
-    term_weights: DataFrame  # term, label, log_theta
+    terms: DataFrame         # term, weights: idf times log_theta for each label
     extra_weights: DataFrame  # label, log prior, one log_theta column per extra feature
     extras: list[str]
 
@@ -49,8 +48,7 @@ def fit(train: DataFrame, label: str, tokens: str, extras: list[str], smoothing:
     per_class = (train.groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n_c"), *[F.sum(F.col(e).cast("double")).alias(f"s_{e}") for e in extras])
         .checkpoint(eager=True))
-    totals = per_class.agg(F.struct(F.sum("n_c").alias("n_docs"), F.count(F.lit(1)).alias("n_classes"),
-                                    F.collect_list("label").alias("labels")).alias("t")).scalar()
+    totals = per_class.agg(F.struct(F.sum("n_c").alias("n_docs"), F.count(F.lit(1)).alias("n_classes")).alias("t")).scalar()
     idf = (per_term.groupBy("term").agg(F.sum("docs").alias("df"))
                    .select("term", F.log((totals["n_docs"] + 1).cast("double") / (F.col("df") + 1)).alias("idf")))
     weighted = per_term.join(idf, "term").select("label", "term", (F.col("n") * F.col("idf")).alias("s"))
@@ -61,17 +59,18 @@ def fit(train: DataFrame, label: str, tokens: str, extras: list[str], smoothing:
     denom = F.log(total + n_features * a)
     extra_weights = classes.select(
         "label", (F.log(F.col("n_c") + a) - F.log(totals["n_docs"] + totals["n_classes"] * a)).alias("log_prior"),
-        denom.alias("log_denominator"),
         *[(F.log(F.col(f"s_{e}") + a) - denom).alias(f"theta_{e}") for e in extras])
-    # Every term gets a weight in every class; the class list has one entry
-    # per label and is the only thing each term row sees.
+    # Every term gets a weight in every class; the classes are a short list.
     sums = weighted.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("m"))
-    every = (idf.join(sums, "term", "left")
-                .select("term", F.explode(totals["labels"]).alias("label"), "m")
-                .select("term", "label", F.coalesce(F.col("m")[F.col("label")], F.lit(0.0)).alias("s")))
-    term_weights = (every.join(extra_weights.select("label", "log_denominator"), "label")
-                         .select("term", "label", (F.log(F.col("s") + a) - F.col("log_denominator")).alias("log_theta")))
-    return WeightedTermModel(idf, term_weights, extra_weights, list(extras))
+    denominators = classes.select("label", denom.alias("d")).agg(F.collect_list(F.struct("label", "d"))).scalar()
+    weights = F.transform("classes", lambda c: F.struct(c["label"].alias("label"), (F.col("idf") * (
+        F.log(F.coalesce(F.col("m")[c["label"]], F.lit(0.0)) + a) - c["d"])).alias("weight")))
+    terms = idf.join(sums, "term").withColumn("classes", denominators).select("term", weights.alias("weights"))
+    return WeightedTermModel(terms, extra_weights, list(extras))
+
+
+# Tasks that share the texts of a very common term.
+SHARES = 16
 
 
 def predict(model: WeightedTermModel, rows: DataFrame, key: str, tokens: str) -> DataFrame:
@@ -79,11 +78,11 @@ def predict(model: WeightedTermModel, rows: DataFrame, key: str, tokens: str) ->
     tokens and extras).  Terms the model never saw are ignored."""
     docs = rows.select(key, tokens, *model.extras).dropDuplicates([key])
     counts = (docs.select(key, F.explode(tokens).alias("term"))
-                  .groupBy(key, "term").agg(F.count(F.lit(1)).alias("c")))
-    term_part = (counts.join(model.idf, "term")
-                       .join(model.term_weights, "term")
-                       .groupBy(key, "label")
-                       .agg(F.sum(F.col("c") * F.col("idf") * F.col("log_theta")).alias("terms")))
+                  .groupBy(key, "term").agg(F.count(F.lit(1)).alias("c"))
+                  .withColumn("share", F.pmod(F.xxhash64(key), F.lit(SHARES)).cast("int")))
+    weights = model.terms.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    term_part = (counts.join(weights, ["term", "share"]).select(key, "c", F.inline("weights"))
+                       .groupBy(key, "label").agg(F.sum(F.col("c") * F.col("weight")).alias("terms")))
     # One entry per label: each document is scored against every class.
     classes = model.extra_weights.agg(F.collect_list(F.struct(*model.extra_weights.columns))).scalar()
     extra_part: Column = reduce(lambda x, y: x + y,

@@ -1,16 +1,15 @@
 """Exact duplicates: compressed radix tries find the owner of every text.
 
-Rows are partitioned by length and content hash, and sorted by them.  Each
-such pair gets a Patricia trie of full byte strings, so two texts are equal
-only if every byte is; the terminal node of a text keeps the smallest
-identifier and the number of rows.  A trie is handed on as soon as the rows of
-its pair end.  Should one pair ever hold very many different texts, subtrees
-that the sorted input has passed are handed on before that (`settled`), so
-memory stays bounded.
+Texts are partitioned by length and content hash, so equal ones meet, and each
+partition is sorted.  Its full byte strings go into one Patricia trie, where
+common starts are stored once and two texts are equal only if every byte is.
+The terminal node of a text keeps the smallest identifier and the number of
+rows.  Sorted input never comes back to a subtree that it has passed, so when
+the trie outgrows its budget these subtrees are handed on and leave memory.
 
 Before the shuffle every scan task inserts its own rows into tries and sends
-each distinct text once per Arrow batch.  A text that a third of all rows
-share therefore costs one row per batch, not one per copy.
+each distinct text once per block.  A text that a third of all rows share
+therefore costs one row per block, not one per copy.
 
 A null text counts as empty.  Rows with a null id count towards their group
 but never own it, unless no row of the group has an id: then keep_id is null
@@ -22,10 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.textarrays import blocks
 from quarry.session import table
 
 
@@ -102,48 +104,39 @@ class RadixTrie:
         self.size = 0
 
 
-KEYED = "n_bytes int, content_hash long, content binary, digest string, owner long, rows long"
+KEYED = "content_hash long, content binary, digest string, owner long, rows long"
+# Bytes of text that a trie holds before it hands subtrees on.
+BUDGET = 16 << 20
 
 
 def _inserted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct text of a batch, with its smallest id."""
+    """One row for each distinct text of a block, with its smallest id."""
     for batch in batches:
-        cols = batch.to_pydict()
-        tries: dict[tuple[int, int], RadixTrie] = {}
-        first: dict[str, int] = {}
-        for k, key in enumerate(zip(cols["n_bytes"], cols["content_hash"])):
-            trie = tries.get(key) or tries.setdefault(key, RadixTrie())
-            trie.insert(cols["content"][k], cols["owner"][k], cols["rows"][k], cols["digest"][k])
-            first.setdefault(cols["digest"][k], k)
-        ends = [n for trie in tries.values() for n in trie.terminals()]
-        sent = batch.select(["n_bytes", "content_hash", "content", "digest"]).take(pa.array([first[n.digest] for n in ends], pa.int64()))
-        yield pa.RecordBatch.from_arrays([*sent.columns, pa.array([n.owner for n in ends], pa.int64()),
-                                          pa.array([n.rows for n in ends], pa.int64())], batch.schema.names)
-
-
-def _owned(batches: Iterator[pa.RecordBatch], budget: int = 64 << 20) -> Iterator[pa.RecordBatch]:
-    """Owner and size of every text of a partition sorted by length, hash and
-    content; at most `budget` bytes of text stay in memory."""
-    def out(nodes) -> pa.RecordBatch:
-        nodes = list(nodes)
-        return pa.RecordBatch.from_arrays([pa.array([n.digest for n in nodes], pa.string()),
-                                           pa.array([n.owner for n in nodes], pa.int64()),
-                                           pa.array([n.rows for n in nodes], pa.int64())], ["digest", "keep_id", "group_size"])
-
-    key, trie, done = None, RadixTrie(), []
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column("content")).to_numpy(), dtype=np.int64)])
+        for i, j in blocks(ends, BUDGET // 4):
+            part, trie, first = batch.slice(i, j - i), RadixTrie(), {}
+            for k, (content, owner, rows, digest) in enumerate(zip(*[part.column(c).to_pylist() for c in ("content", "owner", "rows", "digest")])):
+                trie.insert(content, owner, rows, digest)
+                first.setdefault(digest, k)
+            found = list(trie.terminals())
+            sent = part.select(["content_hash", "content", "digest"]).take(pa.array([first[n.digest] for n in found], pa.int64()))
+            yield pa.RecordBatch.from_arrays([*sent.columns, pa.array([n.owner for n in found], pa.int64()),
+                                              pa.array([n.rows for n in found], pa.int64())], [*sent.schema.names, "owner", "rows"])
+
+
+def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Owner and size of every text of a partition sorted by content."""
+    def out(nodes: Iterator[Node]) -> pa.RecordBatch:
+        rows = [(n.digest, n.owner, n.rows) for n in nodes]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, (pa.string(), pa.int64(), pa.int64()))],
+                                          ["digest", "keep_id", "group_size"])
+
+    trie = RadixTrie()
     for batch in batches:
-        cols = batch.to_pydict()
-        for k, now in enumerate(zip(cols["n_bytes"], cols["content_hash"])):
-            if now != key:
-                done += trie.terminals()
-                key, trie = now, RadixTrie()
-            elif trie.size > budget:
+        for content, owner, rows, digest in zip(*[batch.column(c) for c in ("content", "owner", "rows", "digest")]):
+            trie.insert(content.as_py(), owner.as_py(), rows.as_py(), digest.as_py())
+            if trie.size > BUDGET:
                 yield out(trie.settled())
-            trie.insert(cols["content"][k], cols["owner"][k], cols["rows"][k], cols["digest"][k])
-        for node in done:
-            node.label, node.below = b"", {}
-        yield out(done)
-        done = []
     yield out(trie.terminals())
 
 
@@ -155,10 +148,10 @@ def one_space(text: str | Column = "text") -> Column:
 def owners(docs: DataFrame, content: Column) -> DataFrame:
     """One row per distinct content: digest (SHA-256), keep_id, group_size."""
     keyed = docs.select(F.col("doc_id").cast("long").alias("owner"), content.cast("binary").alias("content")).select(
-        F.octet_length("content").alias("n_bytes"), F.xxhash64("content").alias("content_hash"), "content",
+        F.xxhash64(F.octet_length("content"), "content").alias("content_hash"), "content",
         F.sha2("content", 256).alias("digest"), "owner", F.lit(1).cast("long").alias("rows"))
     return (keyed.mapInArrow(_inserted, KEYED)
-                 .repartition("n_bytes", "content_hash").sortWithinPartitions("n_bytes", "content_hash", "content")
+                 .repartition("content_hash").sortWithinPartitions("content")
                  .mapInArrow(_owned, "digest string, keep_id long, group_size long"))
 
 
@@ -175,12 +168,19 @@ def mark_copies(docs: DataFrame, content: Column | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, content: Column | None = None) -> DataFrame:
-    """The documents that own their text, all columns unchanged, one row for
-    each (id, text)."""
+    """One document of each text, all columns unchanged: the row with the
+    smallest id, or any row if none has an id.
+
+    Owners are found first.  Rows then meet them by text and id, so the copies
+    of a frequent text are spread over all tasks."""
     content = one_space() if content is None else content
-    kept = mark_copies(docs, content).filter("kept").select("doc_id", "text_sha256").distinct()
-    rows = docs.select("doc_id", F.sha2(content.cast("binary"), 256).alias("text_sha256"), F.struct("*").alias("row"))
-    return rows.join(kept, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"]).select("row.*")
+
+    def named(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("long").cast("string"), F.lit("")).alias("_id")
+
+    kept = owners(docs, content).select("digest", named("keep_id"))
+    rows = docs.select(F.sha2(content.cast("binary"), 256).alias("digest"), named("doc_id"), F.struct("*").alias("row"))
+    return rows.join(kept, ["digest", "_id"], "left_semi").dropDuplicates(["digest", "_id"]).select("row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

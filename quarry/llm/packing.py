@@ -8,10 +8,11 @@ from large to small, each into the open sequence where it fits under every
 constraint and leaves the least weighted residual (`norm`) or has the largest
 weighted dot product of demand and residual (`dot`).
 
-Documents are dealt by hash into groups of about `GROUP` and packed group by
-group, so the work spreads evenly whatever the source or size of a document.
-Each group has the length mix of the whole corpus and ends with a sequence or
-two that are not full, which costs less than one sequence in a thousand.
+Pieces are dealt by hash into groups of about `GROUP` bytes of text and packed
+group by group, so the work spreads evenly and memory stays bounded whatever
+the source, id or size of a document.  Each group has the length mix of the
+whole corpus and ends with a sequence or two that are not full, which costs
+about one sequence in a thousand.
 
 Null and empty texts are a single separator token.  Repeated rows are packed
 as they come; extra columns are ignored.
@@ -38,7 +39,9 @@ from quarry.session import table
 
 SEQUENCE = 2048
 SEPARATOR = 0
-GROUP = 8192
+# More documents than this in one sequence would make it a heap of fragments.
+DOCUMENTS = 64
+GROUP = 16 << 20
 # Documents whose token ids a task holds at a time.
 SLICE = 1024
 
@@ -170,11 +173,12 @@ def best_fit(demand: np.ndarray, capacity: np.ndarray, weight: np.ndarray, rule:
     return bins
 
 
-def pack(pieces: DataFrame, groups: int, sequence: int = SEQUENCE, documents: int = SEQUENCE,
-         attention: int = SEQUENCE ** 2, weight: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> DataFrame:
+def pack(pieces: DataFrame, groups: int, sequence: int = SEQUENCE, documents: int = DOCUMENTS,
+         attention: int = SEQUENCE ** 2, weight: tuple[float, float, float] = (1.0, 0.1, 0.1), rule: str = "norm") -> DataFrame:
     """The pieces with the sequence that each is in (`sequence_id`) and its
-    place there (`offset`).  With the default limits on documents and
-    attention cost only the tokens of a sequence bind."""
+    place there (`offset`).  The default attention limit is the cost of one
+    full-length document; through its weight, and that of the document limit,
+    long and short pieces mix in a sequence."""
     capacity, weights = np.array([sequence, documents, attention], float), np.array(weight)
 
     def fill(group: pa.Table) -> pa.Table:
@@ -194,7 +198,7 @@ def pack(pieces: DataFrame, groups: int, sequence: int = SEQUENCE, documents: in
         return group.drop_columns(["_group"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset))
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("_group").applyInArrow(fill, f"{fields}, sequence_id long, offset long")
 
 
@@ -202,7 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool
     """Documents as pieces placed in training sequences.  The vocabulary file
     defaults to `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(token_pieces(docs, tokenizer, with_ids), groups=max(1, round(docs.count() / GROUP)))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return pack(token_pieces(docs, tokenizer, with_ids), groups=max(1, round(size / GROUP)))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

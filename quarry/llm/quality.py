@@ -129,7 +129,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: in
     picked = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
                     .select("doc_id", F.col(label).cast("int").alias("_label"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(max_rows))
-    texts = docs.select("doc_id", F.col("text").alias("_text")).join(F.broadcast(picked), "doc_id").limit(2 * max_rows)
+    texts = docs.select("doc_id", F.col("text").alias("_text")).join(F.broadcast(picked), "doc_id")
+    # An id that many rows share can't make the sample larger.
+    texts = texts.orderBy(F.xxhash64("doc_id", "_text", "_label")).limit(2 * max_rows)
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -80,7 +80,7 @@ def test_repeated_rows_and_missing_ids(spark):
     got = sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in exact_dedup.mark_copies(rows).collect())
     assert got == [("1", "1", 3, True), ("1", "1", 3, True), ("2", "2", 1, True), ("2", "2", 1, True),
                    ("None", "1", 3, False), ("None", "None", 1, False)]
-    assert sorted(r.text for r in exact_dedup.drop_copies(rows).collect()) == ["a", "c", "d"]
+    assert sorted(r.text for r in exact_dedup.drop_copies(rows).collect()) == ["a", "b", "c", "d"]
 
 
 def test_trie_splits_edges_and_hands_on_settled_subtrees():
@@ -94,6 +94,22 @@ def test_trie_splits_edges_and_hands_on_settled_subtrees():
     assert early | set(rest) == {t.decode() for t in texts} and not early & set(rest) and rest["ba"] == (0, 3)
 
 
+def test_small_tries_hand_on_every_text_once(spark, monkeypatch):
+    """A partition's trie holds many texts, branches, and outgrows its budget."""
+    texts = sorted(f"{a}{b}{'x' * k}".encode() for a in "abc" for b in ("", "b", "bc", "bd") for k in range(0, 40, 3))
+    batch = exact_dedup.pa.RecordBatch.from_pydict({"content": texts + texts[-1:], "owner": [*range(len(texts)), 0], "rows": [1] * len(texts) + [5],
+                                                    "digest": [t.decode() for t in texts + texts[-1:]]})
+    want = {t.decode(): (k, 1) for k, t in enumerate(texts)} | {texts[-1].decode(): (0, 6)}
+    for budget in (0, 50, 10**6):
+        monkeypatch.setattr(exact_dedup, "BUDGET", budget)
+        got = [r for b in exact_dedup._owned(iter([batch])) for r in b.to_pylist()]
+        assert len(got) == len(want) and {r["digest"]: (r["keep_id"], r["group_size"]) for r in got} == want
+    trie = exact_dedup.RadixTrie()
+    for t in texts:
+        trie.insert(t, 1, 1, "")
+    assert trie.size < sum(map(len, texts)) / 5
+
+
 @pytest.mark.parametrize("job", [exact_dedup.mark_copies, exact_dedup.drop_copies, jaccard_join.similar_documents,
                                  jaccard_join.keep_one_of_each])
 def test_empty_tables(spark, job):

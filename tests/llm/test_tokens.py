@@ -87,3 +87,11 @@ def test_pieces_have_the_highest_total_score(model):
 def test_empty_tables(spark, vocabulary, model):
     none = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(none, vocabulary).count() == 0 and pieces.piece_ids(none, model).count() == 0
+
+
+def test_every_limit_binds(spark, vocabulary):
+    """One-word documents fill the document limit of a sequence, not its tokens."""
+    rows = packing.pack_documents(documents(spark, ["a"] * 200), vocabulary).groupBy("sequence_id").count().collect()
+    assert sorted(r["count"] for r in rows) == [8, 64, 64, 64]
+    one = np.array([[1.0, 1.0, 9.0]] * 4)
+    assert packing.best_fit(one, np.array([8.0, 8.0, 18.0]), np.ones(3)).max() == 1

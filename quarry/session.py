@@ -14,6 +14,13 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """From here on Python tasks of this session get their rows in batches of
+    at most `size` bytes (or one row), so their memory doesn't follow the
+    length of the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def _configured_base(spark: SparkSession) -> str | None:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:

@@ -1,13 +1,16 @@
-"""Personal data in text: e-mail addresses, IP addresses, card and phone numbers.
-
-Fixed patterns find the well-formed cases (`pattern_spans`).  A character-level
-bidirectional LSTM with CRF transitions adds cases that a pattern misses
-because of what stands next to them, such as a card number right behind
-another number.  The network is trained in numpy on windows of the corpus
-labelled by the patterns, and reads overlapping windows; their spans are
-reconciled over the whole document: the surest go first, and a span stays only
-if it overlaps none before it and passes the check of its kind (digit counts,
-card checksum, address parts).
+"""Personal data in text: e-mail addresses, IP addresses, card and phone
+numbers, and secrets such as access tokens.
+
+Fixed patterns find the first four kinds (`pattern_spans`).  A secret has no
+form of its own: it is a run of letters and digits that no word looks like.  A
+character-level bidirectional LSTM with CRF transitions learns that look, and
+that of the other kinds, from labelled spans: secrets that stand behind their
+name (`token = "..."`), and what the patterns find.  So it also finds secrets
+without a name.  The network is trained in numpy on windows of the corpus and
+reads overlapping windows; their spans are reconciled over the whole document:
+the surest go first, and a span stays only if it overlaps none before it.  A
+secret takes in its whole run of characters; other kinds must pass the check of
+their kind (digit counts, card checksum, address parts).
 
 Every kind holds a digit or an `@`, so a window without either has only one
 valid labelling, none, and the network skips it.
@@ -31,7 +34,9 @@ from pyspark.sql.types import StringType
 from quarry.llm.taggers import Tagger, train
 from quarry.session import table
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
+SECRET = len(PATTERN_KINDS)
 WINDOW, STRIDE = 96, 48
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -42,6 +47,9 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
+# A secret behind its name, from which the network learns; and what any secret is made of.
+NAMED_SECRET = re.compile(r"""(?i)(?:token|secret|password|api_?key)["']?\s*[=:]\s*["']?([0-9a-z/+_-]{16,})""")
+SECRET_RUN = re.compile(r"[0-9A-Za-z/+_-]{16,}")
 
 
 class Span(NamedTuple):
@@ -94,6 +102,22 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def labelled_spans(text: str) -> list[Span]:
+    """Spans to learn from: those of the patterns, and secrets behind their name."""
+    named = [Span(m.start(1), SECRET, m.end(1), False) for m in NAMED_SECRET.finditer(text)]
+    return sorted([s for s in pattern_spans(text) if all(s.end <= n.start or n.end <= s.start for n in named)] + named)
+
+
+def whole_run(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The run of a secret's characters around a span, if it is long enough and
+    holds letters and digits."""
+    while start and SECRET_RUN.fullmatch(text[start - 1] * 16):
+        start -= 1
+    found = SECRET_RUN.match(text, start)
+    mixed = found and re.search("[0-9]", found[0]) and re.search("[A-Za-z]", found[0])
+    return (start, found.end()) if mixed and found.end() >= end else None
+
+
 def window_starts(text: str) -> list[int]:
     """Starts of the overlapping windows that hold a digit or an `@`."""
     starts: dict[int, None] = {}
@@ -130,7 +154,11 @@ def find(texts: list[str | None], tagger: Tagger | None) -> list[list[Span]]:
     for k, seen in guesses.items():
         taken = [(s.start, s.end) for s in found[k]]
         for (a, b, kind), _ in sorted(seen.items(), key=lambda x: (-x[1], x[0])):
-            if is_valid(kind, texts[k][a:b]) and all(b <= x or y <= a for x, y in taken):
+            if kind == SECRET:
+                a, b = whole_run(texts[k], a, b) or (0, 0)
+            elif not is_valid(kind, texts[k][a:b]):
+                continue
+            if a < b and all(b <= x or y <= a for x, y in taken):
                 taken.append((a, b))
                 found[k].append(Span(a, kind, b, False))
         found[k].sort()
@@ -143,7 +171,7 @@ def fit(docs: DataFrame, max_windows: int = 2000) -> Tagger | None:
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(t[s:s + WINDOW], tags(spans, s).tobytes()) for t in batch.column("text").to_pylist() if t
-                    if HINT.search(t) for spans in [pattern_spans(t)] for s in window_starts(t)]
+                    if HINT.search(t) for spans in [labelled_spans(t)] for s in window_starts(t)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.binary())], ["window", "tags"])
 
@@ -214,6 +242,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *[count(k) for k in KINDS],
+        "doc_id", *[count(k) for k in PATTERN_KINDS],
         F.sha2(_listed(sure).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: ~s["by_pattern"])).cast("long").alias("n_added"))

@@ -140,16 +140,18 @@ class Tagger:
         return best.T, np.take_along_axis(share, best[:, :, None].astype(np.int64), 2)[:, :, 0].T
 
     def spans(self, texts: list[str]) -> list[list[tuple[int, int, int, float]]]:
-        """(kind, start, end, mean surety) of every labelled run that begins
-        with a start label; a run that the window's end cuts is left to the
-        next window."""
+        """(kind, start, end, mean surety) of every labelled run.  A run begins
+        with a start label, or with an inside label behind another kind's.  One
+        that the window's edge cuts is left to the next window."""
         best, share = self.labels(symbols(texts, self.width))
         out = []
         for k, text in enumerate(texts):
             row, found, size = best[k], [], min(len(text), self.width)
-            for a in np.flatnonzero(row[:size] % 2 == 1):
+            inside = row[:size] + row[:size] % 2
+            begins = (row[:size] % 2 == 1) | ((inside > 0) & (inside != np.append(inside[:1], inside[:-1])))
+            for a in np.flatnonzero(begins):
                 b = a + 1
-                while b < size and row[b] == row[a] + 1:
+                while b < size and row[b] == inside[a]:
                     b += 1
                 if b < self.width:
                     found.append(((int(row[a]) - 1) // 2, int(a), int(b), float(share[k, a:b].mean())))

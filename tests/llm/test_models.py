@@ -61,6 +61,21 @@ def test_tagger_learns_and_masks(spark):
     assert clean[len(made)] == "mail [email], or x@y" and all("@mail" not in t for t in clean[:len(made)])
 
 
+def test_network_finds_secrets_that_no_name_gives_away(spark):
+    """Trained on made-up secrets behind their name, it finds others by their look."""
+    rng = random.Random(6)
+    def secret():
+        return "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    named = [f'{sentence(rng, 9)} token = "{secret()}" {sentence(rng, 9)}' for _ in range(250)] + [sentence(rng, 30) for _ in range(250)]
+    tagger = personal_data.fit(documents(spark, named))
+    hidden = [secret() for _ in range(100)]
+    texts = [f'{sentence(rng, 9)} "{h}" {sentence(rng, 9)}' for h in hidden] + [sentence(rng, 40) for _ in range(100)]
+    found = [[t[s.start:s.end] for s in spans if s.kind == personal_data.SECRET] for t, spans in zip(texts, personal_data.find(texts, tagger))]
+    assert sum(f == [h] for f, h in zip(found, hidden)) >= 90 and sum(map(len, found[100:])) <= 5
+    masked = documents(spark, texts[:5]).select(personal_data.masked(spark, tagger)).collect()
+    assert sum("[secret]" in r[0] for r in masked) >= 4
+
+
 def test_personal_data_without_any_hint(spark):
     docs = documents(spark, [None, "", "plain words"])
     assert personal_data.fit(docs) is None
@@ -78,6 +93,15 @@ def test_document_personal_data_digests(spark, sf_tiny):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s.kind == k for s in own) for k in range(4)]
 
 
+def test_network_adds_to_the_patterns(spark, sf_small):
+    """Every hexadecimal secret of the documents, most of them unseen in training, and nothing else."""
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    want = {(i, f"secret:{m.start()}:{m.end()}") for i, t in texts.items() for m in re.finditer(r"\b([0-9a-f]{40}|[0-9A-F]{40})\b", t)}
+    got = {(r.doc_id, s) for r in personal_data.document_personal_data(spark, sf_small).filter("n_added > 0").collect()
+           for s in r.spans.split(",") if s.startswith("secret")}
+    assert len(got & want) >= 0.9 * len(want) > 0 and len(got - want) <= 0.1 * len(want)
+
+
 def test_rules_decide_by_the_longest_match(spark):
     urls = {"http://A.Org/x": ("a.org", "/x", "org/", "allow"), "https://m.example.org/es/1?q#f": ("m.example.org", "/es/1", "example.org/es/", "block"),
             "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"), "http://x.com/fr/": ("x.com", "/fr/", "com/fr/", "allow"),

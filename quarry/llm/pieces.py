@@ -1,10 +1,12 @@
-"""SentencePiece encoding and decoding by a single-pass Viterbi.
+"""SentencePiece encoding and decoding in a single pass over the text.
 
 An Aho-Corasick automaton over all pieces reads a word once.  At each position
-its output links name every piece that ends there, and each of them may improve
-the best score up to that position.  The path of the highest total score is the
-encoding.  A character that no piece covers becomes its UTF-8 bytes, one byte
-piece each, at a score below that of any piece.
+its output links name every piece that ends there.  The model files hold merge
+ranks, not probabilities, so adding scores up would give other pieces than the
+model means.  What decides is whether a piece can follow the best encoding of
+the text in front of it: merging never joins or moves their border.  Exactly
+one piece passes, and a position's best encoding ends with it.  A character that
+no piece covers becomes its UTF-8 bytes, one byte piece each.
 
 Spaces are written as `\u2581`, with one more in front of the text, as the
 model file asks.  No piece holds `\u2581` behind another character, so words
@@ -38,9 +40,9 @@ class PieceCodec(WordTable):
     def __init__(self, model: bytes):
         super().__init__()
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._bytes, self._texts, automaton, lowest = {}, [], ahocorasick.Automaton(), 0.0
+        self._bytes, self._texts, self._rank, automaton = {}, [], {}, ahocorasick.Automaton()
         for i in range(pieces.get_piece_size()):
-            piece, score = pieces.id_to_piece(i), pieces.get_score(i)
+            piece = pieces.id_to_piece(i)
             if pieces.is_byte(i):
                 self._bytes[int(piece[1:-1], 16)] = i
                 self._texts.append(bytes([int(piece[1:-1], 16)]))
@@ -49,39 +51,43 @@ class PieceCodec(WordTable):
             else:
                 if SPACE in piece.lstrip(SPACE):
                     raise ValueError("pieces with a space inside cannot be encoded word by word")
-                automaton.add_word(piece, (len(piece), score, i))
-                lowest = min(lowest, score)
+                automaton.add_word(piece, (piece, i))
+                self._rank[piece] = pieces.get_score(i)
                 self._texts.append(piece.replace(SPACE, " ").encode())
         automaton.make_automaton()
-        self._automaton, self._uncovered = automaton, lowest - 10.0
+        self._automaton, self._stays = automaton, {}
+
+    def _merged(self, text: str) -> list[str]:
+        """Pieces after joining neighbours as long as that makes a piece, the
+        best rank first and of equal ones the leftmost."""
+        parts = list(text)
+        while True:
+            ranks = [(-self._rank[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._rank]
+            if not ranks:
+                return parts
+            k = min(ranks)[1]
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+
+    def follows(self, before: str, piece: str) -> bool:
+        """Whether merging the text of both leaves these two pieces."""
+        if (before, piece) not in self._stays:
+            if len(self._stays) > 1_000_000:
+                self._stays.clear()
+            self._stays[before, piece] = self._merged(before + piece) == [p for p in (before, piece) if p]
+        return self._stays[before, piece]
 
     def best(self, text: str) -> list[int]:
-        """Ids of the segmentation with the highest total score."""
-        n = len(text)
-        score, came = [0.0] + [None] * n, [None] * (n + 1)
-        done = 0
-
-        def bridge(to: int) -> None:
-            """Positions that no piece reaches are reached by one character."""
-            for k in range(done + 1, to + 1):
-                by_char = score[k - 1] + self._uncovered
-                if score[k] is None:
-                    score[k], came[k] = by_char, (k - 1, None)
-
-        for end, (size, worth, i) in self._automaton.iter(text):
-            end += 1
-            if end > done + 1:
-                bridge(end - 1)
-            done = max(done, end - 1)
-            total = score[end - size] + worth
-            if score[end] is None or total > score[end]:
-                score[end], came[end] = total, (end - size, i)
-        bridge(n)
-        ids, at = [], n
+        """Ids of the pieces that the model's merges lead to."""
+        # The last piece of the encoding up to each position, and its id.
+        last: list[tuple[str, int | None]] = [("", None)] * (len(text) + 1)
+        for end, (piece, i) in self._automaton.iter(text):
+            if last[end + 1][1] is None and self.follows(last[end + 1 - len(piece)][0], piece):
+                last[end + 1] = piece, i
+        ids, at = [], len(text)
         while at:
-            before, i = came[at]
-            ids += [i] if i is not None else [self._bytes[b] for b in reversed(text[before:at].encode())]
-            at = before
+            piece, i = last[at]
+            ids += [i] if i is not None else [self._bytes[b] for b in reversed(text[at - 1].encode())]
+            at -= len(piece) or 1
         return ids[::-1]
 
     def encode_words(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,12 @@ shards (or until leaves reach `target_bytes`).  Medians are found by
 distributed histograms that narrow the interval around the median, so only
 histograms and splits, bounded by the number of shards, reach the driver.
 
-Dimensions are the language and the length of a text.  Documents with the same
-value are ordered by a hash of their text, so equal texts stay together, but
-for the few that a border cuts, and for groups so large that they would unbalance
-a shard: those are spread.  Null texts count as empty, null languages come
-first.  Repeated rows are placed one by one.
+Dimensions are the length of a text and its share of characters beyond ASCII,
+which parts languages and scripts.  Both follow from the text alone, and
+documents with the same value are ordered by a hash of their text.  So equal
+texts share a shard, whatever their other columns say.  Only a group of equal
+texts that is larger than a whole shard is spread.  Null texts count as empty.
+Repeated rows are placed one by one.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ CELLS = 1024
 OVERHEAD = 16
 SLOT_ROWS = 100_000
 DIMENSIONS = 2
-# A group of equal texts is spread if it holds more than this share of a shard.
-LARGE_GROUP = 0.01
 
 
 @dataclass
@@ -37,6 +36,7 @@ class Cell:
 
     first: int
     shards: int
+    share_below: float = 0.5
     dimension: int = 0
     at: float = 0.0
     below: Cell | None = None
@@ -53,14 +53,12 @@ def positions(docs: DataFrame, shards: int) -> DataFrame:
     """doc_id, size, text_crc32 and the place v0, v1 in each dimension, from 0
     to 1.  Written once: later passes read only these few bytes per row."""
     raw = F.coalesce("text", F.lit("")).cast("binary")
-    lang = F.coalesce(F.col("lang"), F.lit("")).cast("binary") if "lang" in docs.columns else F.lit("").cast("binary")
-    code = sum((F.coalesce(F.conv(F.hex(F.substring(lang, k + 1, 1)), 16, 10).cast("double"), F.lit(0.0)) / 256 ** (k + 1)
-                for k in range(3)), F.lit(0.0))
+    code = 1 - F.coalesce(F.try_divide(F.length("text").cast("double"), F.octet_length("text")), F.lit(1.0))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(raw) + OVERHEAD).cast("long").alias("size"),
                        F.crc32(raw).alias("text_crc32"), F.xxhash64(raw).alias("text_hash"), code.alias("code")).checkpoint()
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    # At most shards / LARGE_GROUP groups can be that large.
-    large = (rows.groupBy("text_hash").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > LARGE_GROUP * total / shards)
+    # There can't be more of these than shards.
+    large = (rows.groupBy("text_hash").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > total / shards)
                  .select("text_hash", F.lit(True).alias("large")))
     rows = rows.join(F.broadcast(large), "text_hash", "left")
     tie = F.when(F.col("large"), F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
@@ -77,13 +75,14 @@ def split(rows: DataFrame, cells: list[Cell], tolerance: float) -> None:
     placed = rows.withColumn("cell", root.column(lambda c: c.first))
     spread = placed.groupBy("cell").agg(F.sum("size").alias("bytes"), *[f(f"v{d}").alias(f"{n}{d}") for d in range(DIMENSIONS)
                                                                         for f, n in ((F.min, "low"), (F.max, "high"))]).collect()
-    search = {}
+    search, total = {}, {}
     for s in spread:
         if s.cell in number:
             c = number[s.cell]
             c.dimension = max(range(DIMENSIONS), key=lambda d: s[f"high{d}"] - s[f"low{d}"])
             low, high = s[f"low{c.dimension}"], s[f"high{c.dimension}"]
             search[s.cell] = [low, max(high - low, 1e-300) * (1 + 1e-9), s.bytes * (c.shards // 2) / c.shards]
+            total[s.cell] = s.bytes
             c.at = low
     while search:
         def pick(f):
@@ -100,7 +99,11 @@ def split(rows: DataFrame, cells: list[Cell], tolerance: float) -> None:
                 done += bar.bytes
             start = low + bar.part * step
             if bar.bytes <= tolerance or bar.rows == 1 or start + step / CELLS <= start:
-                number[k].at = start if want - done < bar.bytes / 2 else start + step
+                before = want - done < bar.bytes / 2
+                number[k].at = start if before else start + step
+                # A large group of equal texts can keep the cut from the median.
+                off = done - want + (0 if before else bar.bytes)
+                number[k].share_below = number[k].shards // 2 / number[k].shards + off / total[k]
                 del search[k]
             else:
                 search[k] = [start, step, want - done]
@@ -114,8 +117,8 @@ def kd_tree(rows: DataFrame, shards: int) -> Cell:
     while wide := [c for c in level if c.shards > 1]:
         split(rows, [root, *wide], tolerance=0.001 * total / shards)
         for c in wide:
-            half = c.shards // 2
-            c.below, c.above = Cell(c.first, half), Cell(c.first + half, c.shards - half)
+            lower = min(max(round(c.share_below * c.shards), 1), c.shards - 1)
+            c.below, c.above = Cell(c.first, lower), Cell(c.first + lower, c.shards - lower)
         level = [x for c in wide for x in (c.below, c.above)]
     return root
 

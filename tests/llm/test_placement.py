@@ -6,7 +6,7 @@ import numpy as np
 
 from quarry.llm import fingerprints, sharding
 
-from .rows import SCHEMA, documents, odd_texts
+from .rows import SCHEMA, documents, odd_texts, sentence
 
 
 def shingles(text):
@@ -51,6 +51,19 @@ def test_shards_of_odd_documents(spark):
     assert np.ptp(same.groupby("shard")["size"].sum()) <= 0.1 * same["size"].sum() and same.shard.nunique() == 3
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Copies differ in language and every other column; one group is a third of a shard."""
+    import random
+    rng = random.Random(3)
+    texts = [sentence(rng, rng.randrange(20, 60)) for _ in range(900)] + [t for k in range(8) for t in [sentence(rng, 30)] * (4 + 5 * k)]
+    rng.shuffle(texts)
+    rows = spark.createDataFrame([(i, t, ["en", "de", None, "zh"][i % 4]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = sharding.shard_documents(rows, 8).toPandas()
+    assert (got.groupby("text_crc32").shard.nunique() == 1).all()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.3 * sizes.min()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert fingerprints.with_edits(none).count() == 0 and sharding.shard_documents(none, 4).count() == 0

@@ -70,18 +70,15 @@ def test_pieces_give_back_the_text(spark, model):
     assert back == {i: t or "" for i, t in enumerate(texts)}
 
 
-def test_pieces_have_the_highest_total_score(model):
+def test_pieces_are_those_of_the_library(spark, model, sf_small):
+    """Every document, odd texts, and every piece's own text."""
     content = open(model, "rb").read()
     codec, known = pieces.PieceCodec(content), sentencepiece.SentencePieceProcessor(model_proto=content)
-    plain = [i for i in range(known.get_piece_size()) if not (known.is_byte(i) or known.is_control(i) or known.is_unknown(i))]
-    score = {known.id_to_piece(i): known.get_score(i) for i in plain}
-    for word in ["▁international", "▁thtionshwas", "▁▁x1,2", "▁a", "▁straße"]:
-        best = [0.0] + [-1e18] * len(word)
-        for end in range(1, len(word) + 1):
-            best[end] = max(best[s] + score[word[s:end]] for s in range(end) if word[s:end] in score)
-        ids = codec.best(word)
-        assert abs(sum(known.get_score(i) for i in ids) - best[-1]) < 1e-3
-    assert [x.tolist() for x in codec.encode(pa.array([None, ""], pa.string()))] == [[], []]
+    texts = [r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect()] + odd_texts() + SPACED
+    texts += [known.id_to_piece(i).replace("\u2581", " ") + x for i in range(300, known.get_piece_size(), 3) for x in ("", "ing")]
+    texts += ["hello world", "thtionshwas international straße", "\U0001f600\u4e00\ue000x"]
+    for text, ids in zip(texts, codec.encode(pa.array(texts, pa.string()))):
+        assert ids.tolist() == known.encode(text or ""), text
 
 
 def test_empty_tables(spark, vocabulary, model):

@@ -1,17 +1,19 @@
 """Licence notices inside documents.
 
-Templates are retrieved by MinHash: the text's three-word shingles are cut into
-blocks, and two neighbouring blocks are a window, so windows overlap by half and
-one of them holds any notice that is no longer than a block.  Block lengths
-double, and a template is looked for with the shortest blocks that are no shorter
-than itself.  A window at most four times as long as the template shares each of
+Templates are retrieved by MinHash: each text's three-word shingles are cut into
+blocks, from its first word on, and two neighbouring blocks are a window, so
+windows overlap by half and one of them holds any notice that is no longer than a
+block.  Block lengths double, and a template is looked for with the shortest
+blocks that are no shorter than itself.  A window at most four times as long as the template shares each of
 64 min-wise keys with a chance of at least 1/4, so it misses all of them with a
 chance of 1e-8.  Retrieved templates are verified: the share of their shingles
-that the document holds near the window must reach 0.8.
+that the window holds must reach 0.8.  Of several windows the one with the largest
+share counts, the first of equal ones.  What is found in a text depends on
+that text alone.
 
 Words are runs without ASCII white space, A-Z lower-cased, without signs at
 their ends.  Null and empty texts hold no notice.  Repeated rows are scanned one
-by one; a template found in several places counts once, at its first place.
+by one; a template found in several places counts once.
 """
 
 from __future__ import annotations
@@ -46,6 +48,32 @@ TEMPLATES = {
     "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                   "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
                   "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+                "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+                "permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
+                "notice and this permission notice shall be included in all copies or substantial portions of the Software. THE "
+                "SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+                "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+                "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+                "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    "isc-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS "
+                "PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED "
+                "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, "
+                "OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION "
+                "OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS "
+                "SOFTWARE.",
+    "bsd-2-clause-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                         "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+                         "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+                         "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+                         "other materials provided with the distribution.",
+    "bsd-3-clause-addition": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                             "promote products derived from this software without specific prior written permission.",
+    "unlicense-text": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+                      "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+                      "purpose, commercial or non-commercial, and by any means.",
     "all-rights-reserved": "All rights reserved.",
 }
 
@@ -85,6 +113,15 @@ def keyed(hashes: np.ndarray) -> Iterator[np.ndarray]:
         yield part * factor + shift
 
 
+def groups(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts the items of each text into groups of `size`: where each group
+    begins, and the first group of each text.  No group spans two texts."""
+    n = -(-np.diff(first) // size)
+    edge = np.concatenate([[0], np.cumsum(n)])
+    text = np.repeat(np.arange(len(n)), n)
+    return first[text] + (np.arange(edge[-1]) - edge[text]) * size, edge
+
+
 class LicenseScanner:
     def __init__(self, templates: dict[str, str]):
         self.names, self.sets, self.by_block = sorted(templates), [], {}
@@ -95,43 +132,44 @@ class LicenseScanner:
             self.by_block.setdefault(size, []).append((t, [v.min() for v in keyed(own)]))
 
     def __call__(self, column: pa.Array) -> list[list[tuple[int, float, int]]]:
-        """Per text: (template, share contained, shingle where the window begins)."""
+        """Per text: (template, share contained, word where the notice begins)."""
         data, offsets = utf8(column)
         out = []
         for i, j in blocks(offsets):
             hashes, first = shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
             found: list[dict[int, tuple[float, int]]] = [{} for _ in range(j - i)]
-            for t, size, near in self._retrieved(hashes) if len(hashes) else ():
-                for block in near:
-                    self._verify(t, hashes, first, block * size, (block + 2) * size, found)
+            for t, text, a, b in self._retrieved(hashes, first) if len(hashes) else ():
+                here = np.isin(hashes[a:b], self.sets[t])
+                share = len(np.unique(hashes[a:b][here])) / len(self.sets[t])
+                if share >= CONTAINED and share > found[text].get(t, (0.0,))[0]:
+                    found[text][t] = (share, int(a - first[text] + here.argmax()))
             out += [[(t, share, at) for t, (share, at) in sorted(one.items())] for one in found]
         return out
 
-    def _retrieved(self, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(template, block size, blocks where a window shares a key with it).
+    def _retrieved(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(template, text, begin and end of a window that shares a key with it).
         The minima of longer blocks come from those of shorter ones."""
-        sizes = sorted(self.by_block)
-        hits = {t: np.zeros(-(-len(hashes) // size), bool) for size in sizes for t, _ in self.by_block[size]}
+        levels, edge, at = [], first, 1
+        for size in sorted(self.by_block):
+            begin, edge = groups(edge, size // at)
+            after = np.arange(1, len(begin) + 1)
+            after[edge[1:][np.diff(edge) > 0] - 1] -= 1
+            levels.append((size, begin, edge, after))
+            at = size
+        hits = {t: np.zeros(len(begin), bool) for size, begin, _, _ in levels for t, _ in self.by_block[size]}
         for k, low in enumerate(keyed(hashes)):
-            at = 1
-            for size in sizes:
-                if size > at:
-                    low, at = np.minimum.reduceat(low, np.arange(0, len(low), size // at)), size
-                window = low.copy()
-                np.minimum(low[:-1], low[1:], out=window[:-1])
+            for size, begin, _, after in levels:
+                if len(begin) < len(low):
+                    low = np.minimum.reduceat(low, begin)
+                window = np.minimum(low, low[after])
                 for t, keys in self.by_block[size]:
                     hits[t] |= window == keys[k]
-        for size in sizes:
+        for size, _, edge, _ in levels:
             for t, _ in self.by_block[size]:
-                yield t, size, np.flatnonzero(hits[t])
-
-    def _verify(self, t: int, hashes: np.ndarray, first: np.ndarray, a: int, b: int, found: list[dict]) -> None:
-        """Exact containment in the part of each text that the window covers."""
-        for k in range(np.searchsorted(first, a, "right") - 1, np.searchsorted(first, min(b, len(hashes)), "left")):
-            x, y = max(a, first[k]), min(b, first[k + 1])
-            share = np.isin(self.sets[t], hashes[x:y]).mean() if y > x else 0.0
-            if share >= CONTAINED and t not in found[k]:
-                found[k][t] = (float(share), int(x - first[k]))
+                for block in np.flatnonzero(hits[t]):
+                    text = int(np.searchsorted(edge, block, "right")) - 1
+                    a = first[text] + (block - edge[text]) * size
+                    yield t, text, a, min(a + 2 * size, first[text + 1])
 
 
 @lru_cache(maxsize=4)

@@ -1,11 +1,16 @@
 """URL filter: fixed rules, and boosted trees for the URLs that no rule fits.
 
 A rule names a host, which stands for its subdomains too, and the start of a
-path; the longest rule that fits decides.  URLs that rules decide are the
-labelled examples from which gradient-boosted trees learn to judge the others
-by lexical features: lengths, depth, share of digits, entropy of characters,
-number of parameters, and how common a host suffix is and how often its
-labelled URLs are blocked.
+path; the longest rule that fits decides.  The other URLs are judged by
+gradient-boosted trees on lexical features: lengths, depth, share of digits,
+entropy of characters, number of parameters, and how common a host suffix is
+and how often its labelled URLs are blocked.
+
+The trees learn from labelled URLs.  A caller who has labels passes them as a
+column.  Otherwise a host with a word of gambling, pill, adult or advertising
+sites in its name is labelled `block`, and any other host `allow`.  Rules are no
+labels: they state what a site's owner or a policy wants, not what spam looks
+like.
 
 Block rates come from the other half of the pages (by hash of the id), so no
 URL sees its own label.  A null URL, or one without `://`, has an empty host and
@@ -41,6 +46,10 @@ class Rule(NamedTuple):
 RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
+# Words in the names of hosts that are rarely worth crawling.
+SPAM_WORDS = ("ads", "adserver", "adult", "bet", "bets", "betting", "bingo", "casino", "cialis", "escort", "gambling", "jackpot", "loans",
+              "lottery", "pharmacy", "pills", "poker", "popup", "porn", "sex", "slots", "tracker", "viagra", "xxx")
+
 FEATURES = ["url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio", "entropy", "parameters",
             "parameter_length", "suffix_pages", "suffix_blocked"]
 
@@ -57,7 +66,14 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) ->
     def fits(r: Rule) -> Column:
         return ((host == r.host) | F.endswith(host, F.lit("." + r.host))) & F.startswith(path, F.lit(r.path))
     ordered = sorted(rules, key=lambda r: (-len(r.text), r.text))
-    return F.coalesce(*[F.when(fits(r), F.struct(F.lit(r.text).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered])
+    none = F.lit(None).cast("struct<rule: string, verdict: string>")
+    return F.coalesce(*[F.when(fits(r), F.struct(F.lit(r.text).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered], none)
+
+
+def named_like_spam(host: Column) -> Column:
+    """`block` for a host with a spam word in its name, else `allow`."""
+    words = F.array(*[F.lit(w) for w in SPAM_WORDS])
+    return F.when(F.arrays_overlap(F.split(host, "[^a-z]+"), words), "block").otherwise("allow")
 
 
 def lexical(url: Column, host: Column, path: Column) -> list[Column]:
@@ -81,7 +97,7 @@ def with_suffix_statistics(rows: DataFrame) -> DataFrame:
     suffix = F.substring_index("host", ".", -3)
     half = F.pmod(F.xxhash64("page_id"), F.lit(2))
     rows = rows.withColumn("suffix", suffix).withColumn("half", half)
-    blocked, known = (F.col("verdict") == "block"), F.col("verdict").isNotNull()
+    blocked, known = (F.col("label") == "block"), F.col("label").isNotNull()
     stats = rows.groupBy("suffix").agg(
         F.log1p(F.count(F.lit(1))).alias("suffix_pages"),
         F.array(*[(F.count_if(blocked & (F.col("half") == 1 - h)) + 1) / (F.count_if(known & (F.col("half") == 1 - h)) + 2)
@@ -89,19 +105,22 @@ def with_suffix_statistics(rows: DataFrame) -> DataFrame:
     return rows.join(stats, "suffix").withColumn("suffix_blocked", F.get("rates", F.col("half").cast("int"))).drop("rates", "half", "suffix")
 
 
-def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, max_rows: int = 20_000) -> DataFrame:
+def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, label: Column | None = None, max_rows: int = 20_000) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict and the chance that
-    the trees give for `block`.  They are trained on at most `max_rows`
-    labelled URLs, picked by hash."""
+    the trees give for `block`.  `label` is `block`, `allow` or null for each
+    page.  The trees are trained on at most `max_rows` labelled URLs, picked by
+    hash."""
     ensure_checkpoint_dir(pages.sparkSession)
     url = F.coalesce(F.col("url"), F.lit(""))
-    rows = pages.select("page_id", url.alias("url"), *[c.alias(n) for c, n in zip(url_parts(url), ("host", "path"))])
+    parts = url_parts(url)
+    label = named_like_spam(parts[0]) if label is None else label
+    rows = pages.select("page_id", url.alias("url"), label.alias("label"), *[c.alias(n) for c, n in zip(parts, ("host", "path"))])
     rows = rows.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules)).select(
-        "page_id", "host", "path", "fit.rule", "fit.verdict", *lexical(F.col("url"), F.col("host"), F.col("path")))
+        "page_id", "host", "path", "fit.rule", "fit.verdict", "label", *lexical(F.col("url"), F.col("host"), F.col("path")))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_suffix_statistics(rows))
-    rows = rows.select("page_id", "host", "path", "rule", "verdict", "features").checkpoint()
-    labelled = (rows.filter("verdict is not null").withColumn("label", (F.col("verdict") == "block").cast("double"))
-                    .orderBy(F.xxhash64("page_id"), "page_id", "host", "path").limit(max_rows).select("features", "label"))
+    rows = rows.select("page_id", "host", "path", "rule", "verdict", "label", "features").checkpoint()
+    labelled = (rows.filter("label is not null").orderBy(F.xxhash64("page_id"), "page_id", "host", "path").limit(max_rows)
+                    .select("features", (F.col("label") == "block").cast("double").alias("label")))
     kinds = [r.label for r in labelled.select("label").distinct().collect()]
     if len(kinds) < 2:
         scored = rows.withColumn("block_score", F.lit(kinds[0] if kinds else 0.0))

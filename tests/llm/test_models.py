@@ -3,9 +3,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import license_scan, personal_data, quality, url_filter
+from quarry.session import table
 
 from .rows import SCHEMA, documents, odd_texts, sentence
 
@@ -115,11 +117,22 @@ def test_rules_decide_by_the_longest_match(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
-def test_trees_predict_the_rules_on_other_urls(spark, sf_small):
-    pages = spark.read.parquet(f"{sf_small}/pages.parquet")
-    half = F.pmod(F.xxhash64("url"), F.lit(2)) == 0
-    known = url_filter.judge(pages.filter(half))
-    assert known.filter("rule is not null and (block_score >= 0.5) = (verdict = 'block')").count() > 0.8 * known.filter("rule is not null").count()
+def test_trees_judge_urls_without_a_label(spark, data_root):
+    """Labels of one half of the pages are hidden; most URLs are fine, so the trees must find the few that are not."""
+    hidden = F.pmod(F.xxhash64("page_id", F.lit(3)), F.lit(2)) == 0
+    pages = table(spark, f"{data_root}/sf0.1", "pages")
+    truth = url_filter.named_like_spam(F.col("host")) == "block"
+    label = F.when(~hidden, url_filter.named_like_spam(url_filter.url_parts(F.col("url"))[0]))
+    judged = url_filter.judge(pages, rules=(), label=label).filter(hidden).select(truth.alias("bad"), (F.col("verdict") == "block").alias("blocked"))
+    n = {(r.bad, r.blocked): r["count"] for r in judged.groupBy("bad", "blocked").count().collect()}
+    assert n[True, True] > 20 and n[True, True] >= 0.9 * (n[True, True] + n.get((True, False), 0))
+    assert n.get((False, True), 0) <= 0.01 * n[False, False]
+
+
+def test_urls_with_labels_of_one_kind_or_none(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x"), (2, None), (2, None)], "page_id long, url string")
+    for label, verdict in (("block", "block"), ("allow", "allow"), (None, "allow")):
+        assert [r.verdict for r in url_filter.judge(pages, label=F.lit(label).cast("string")).collect()] == [verdict] * 3
 
 
 def test_licenses_in_changed_surroundings(spark):
@@ -133,3 +146,37 @@ def test_licenses_in_changed_surroundings(spark):
     assert all(name in found[k] for k, name in enumerate(want))
     assert all(found[k] == [] for k in range(len(texts), len(texts) + len(odd_texts())))
     assert license_scan.find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def plain_notices(text):
+    """Templates with at least 80% of their word triples in some stretch of the text twice as long as themselves."""
+    def triples(t):
+        w = [re.sub(r"^[^a-z0-9\x80-\U0010ffff]+|[^a-z0-9\x80-\U0010ffff]+$", "", x) or x for x in (t or "").lower().split()]
+        return list(zip(w, w[1:], w[2:]))
+    own, out = triples(text), {}
+    for name, notice in license_scan.TEMPLATES.items():
+        want = set(triples(notice))
+        shares = [len(want & set(own[k:k + 2 * len(want)])) / len(want) for k in range(len(own)) if own[k] in want]
+        if shares and max(shares) >= license_scan.CONTAINED:
+            out[name] = max(shares)
+    return out
+
+
+def test_licenses_equal_a_plain_search_and_ignore_the_other_texts():
+    """Notices with a few changed words, alone and among other texts."""
+    rng = random.Random(5)
+    texts = []
+    for notice in license_scan.TEMPLATES.values():
+        w = notice.split()
+        for changes in (0, len(w) // 40, len(w) // 12):
+            own = list(w)
+            for at in rng.sample(range(len(w)), changes):
+                own[at] = "other"
+            texts.append(f"{sentence(rng, rng.randrange(90))} {' '.join(own)} {sentence(rng, rng.randrange(90))}")
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
+    alone = [scanner(pa.array([t]))[0] for t in texts]
+    assert [{scanner.names[t]: share for t, share, _ in one} for one in alone] == [plain_notices(t) for t in texts]
+    mixed = [x for t in texts for x in (sentence(rng, rng.randrange(40)), None, t, "")]
+    assert scanner(pa.array(mixed))[2::4] == alone and not any(scanner(pa.array(mixed))[1::4])
+    exact = f"{sentence(rng, 33)} {license_scan.TEMPLATES['isc-text']}"
+    assert [at for t, _, at in scanner(pa.array([exact]))[0] if scanner.names[t] == "isc-text"] == [33]

@@ -27,6 +27,8 @@ BIN_BITS, BINS = 7, 128
 LOW_BITS = 8
 TRIES = 12
 BLOCK_ROWS = 1024
+BORDERS = 1024
+MOST_BLOCKS = 1 << 20
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -87,6 +89,36 @@ def likeness(a: Column, b: Column) -> Column:
              .otherwise(F.greatest(F.lit(0.0), (same / BINS - chance) / (1 - chance))))
 
 
+def block_of(docs: DataFrame) -> Column:
+    """Number of the block that a doc_id falls into, ascending with the id.
+
+    Borders are quantiles of the ids, so blocks are about equal however the ids
+    are spread.  For more than `BORDERS` blocks, the ids between two borders are cut
+    once more, into ranges of equal width; at worst all of them share a block,
+    one in `BORDERS` of all rows.  There are about `MOST_BLOCKS` at most, so
+    that a row for each can be broadcast; beyond that blocks grow.
+    """
+    n_blocks = min(max(1, docs.count() // BLOCK_ROWS), MOST_BLOCKS)
+    borders = min(n_blocks, BORDERS)
+    doc_id = F.col("doc_id").cast("long")
+    shares = [k / borders for k in range(borders + 1)]
+    at = docs.select(F.percentile_approx(doc_id, shares, 10 * BORDERS).alias("at")).first().at or [0, 0]
+    edges = F.array(*[F.lit(x).cast("long") for x in at])
+    # Binary search for the last border that is not above the id.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(BORDERS.bit_length()))])
+    low = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(edges, i + step) <= doc_id, i + step).otherwise(i))
+    parts = -(-n_blocks // borders)
+    if parts == 1:
+        return low.cast("long")
+
+    def within(i: Column) -> Column:
+        start = F.get(edges, i).cast("double")
+        width = F.greatest(F.coalesce(F.get(edges, i + 1), F.get(edges, i)).cast("double") - start, F.lit(1.0))
+        part = F.floor((doc_id.cast("double") - start) / width * parts)
+        return i.cast("long") * parts + F.least(F.greatest(F.coalesce(part, F.lit(0)), F.lit(0)), F.lit(parts - 1))
+    return bind(low, within)
+
+
 def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     """(doc_id, text, block, echo) and the window that puts each document
     before its successor in ascending doc_id; the last one's is the first.
@@ -95,20 +127,14 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     block is also sent, as an echo, to the end of the block before, so every
     block finds all successors by itself.  Null ids come first.
     """
-    span = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high = span.low or 0, span.high or 0
-    n_blocks = max(1, span.n // BLOCK_ROWS)
-    width = (high - low) // n_blocks + 1
-    block = F.floor((F.coalesce("doc_id", F.lit(low)) - low) / width).cast("long")
+    block = block_of(docs)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), block.alias("own"))
     # One row per block: its first id, and the filled block before it.
     order = Window.orderBy("own")
     heads = docs.select("doc_id", block.alias("own")).groupBy("own").agg(
         F.when(F.count("doc_id") == F.count(F.lit(1)), F.min("doc_id")).alias("head"))
     last = heads.agg(F.max("own")).first()[0]
-    heads = heads.select("own", "head", F.coalesce(F.lag("own").over(order), F.lit(last).cast("long")).alias("before"))
-    if n_blocks <= 1_000_000:
-        heads = F.broadcast(heads)
+    heads = F.broadcast(heads.select("own", "head", F.coalesce(F.lag("own").over(order), F.lit(last).cast("long")).alias("before")))
     here = F.struct(F.col("own").alias("block"), F.lit(False).alias("echo"))
     there = F.struct(F.col("before").alias("block"), F.lit(True).alias("echo"))
     dealt = rows.join(heads, "own").select("doc_id", "text", F.inline(

@@ -3,6 +3,8 @@ import re
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import fingerprints, sharding
 
@@ -67,3 +69,17 @@ def test_equal_texts_share_a_shard(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert fingerprints.with_edits(none).count() == 0 and sharding.shard_documents(none, 4).count() == 0
+
+
+@pytest.mark.parametrize("borders,most", [(4, 240), (1024, 20)])
+def test_next_documents_with_ids_far_apart(spark, monkeypatch, borders, most):
+    """Ids over the whole range of 64 bits, most of them close together: no block holds more than its share between two borders."""
+    monkeypatch.setattr(fingerprints, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(fingerprints, "BORDERS", borders)
+    ids = [-2**63, *range(1000, 1600), *range(10**12, 10**12 + 9000, 30), 2**63 - 1]
+    docs = spark.createDataFrame([(i, f"t{i}") for i in reversed(ids)] + [(None, "none")], "doc_id long, text string")
+    rows, order = fingerprints.with_next(docs)
+    got = rows.withColumn("next", F.lead("text").over(order)).filter("not echo").collect()
+    names = ["none", *[f"t{i}" for i in ids]]
+    assert {r.text: r.next for r in got} == dict(zip(names, names[1:] + names[:1]))
+    assert rows.groupBy("block").count().agg(F.max("count")).first()[0] <= most

@@ -93,14 +93,16 @@ def lexical(url: Column, host: Column, path: Column) -> list[Column]:
 
 def with_suffix_statistics(rows: DataFrame) -> DataFrame:
     """Adds the logarithm of the pages under a host's last three labels and the
-    smoothed share of blocked ones among those labelled in the other half."""
+    share of blocked ones among those labelled in the other half.  It is smoothed
+    towards the share among all pages, which a suffix without labels gets."""
     suffix = F.substring_index("host", ".", -3)
     half = F.pmod(F.xxhash64("page_id"), F.lit(2))
     rows = rows.withColumn("suffix", suffix).withColumn("half", half)
     blocked, known = (F.col("label") == "block"), F.col("label").isNotNull()
+    usual = rows.agg(F.avg(blocked.cast("double"))).first()[0] or 0.0
     stats = rows.groupBy("suffix").agg(
         F.log1p(F.count(F.lit(1))).alias("suffix_pages"),
-        F.array(*[(F.count_if(blocked & (F.col("half") == 1 - h)) + 1) / (F.count_if(known & (F.col("half") == 1 - h)) + 2)
+        F.array(*[(F.count_if(blocked & (F.col("half") == 1 - h)) + usual) / (F.count_if(known & (F.col("half") == 1 - h)) + 1)
                   for h in (0, 1)]).alias("rates"))
     return rows.join(stats, "suffix").withColumn("suffix_blocked", F.get("rates", F.col("half").cast("int"))).drop("rates", "half", "suffix")
 

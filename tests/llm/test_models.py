@@ -129,6 +129,18 @@ def test_trees_judge_urls_without_a_label(spark, data_root):
     assert n.get((False, True), 0) <= 0.01 * n[False, False]
 
 
+def test_hosts_without_a_label_are_left_alone(spark, data_root):
+    """Labels of whole hosts are hidden: clean ones among them must not be blocked for being unknown."""
+    pages = table(spark, f"{data_root}/sf0.1", "pages")
+    host = url_filter.url_parts(F.col("url"))[0]
+    for k in (0, 1):
+        def hidden(name, k=k):
+            return F.pmod(F.xxhash64(F.substring_index(name, ".", -3), F.lit(k)), F.lit(2)) == 0
+        judged = url_filter.judge(pages, rules=(), label=F.when(~hidden(host), url_filter.named_like_spam(host)))
+        clean = judged.filter(hidden(F.col("host")) & (url_filter.named_like_spam(F.col("host")) == "allow"))
+        assert clean.filter("verdict = 'block'").count() <= 0.02 * clean.count()
+
+
 def test_urls_with_labels_of_one_kind_or_none(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x"), (2, None), (2, None)], "page_id long, url string")
     for label, verdict in (("block", "block"), ("allow", "allow"), (None, "allow")):

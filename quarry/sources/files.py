@@ -7,6 +7,9 @@ job twice adds its rows twice, by design.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,26 +39,59 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return _strip_bom_names(df)
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], sep: str = ",", multiline: bool = False) -> DataFrame:
+@contextmanager
+def _quick_listing(spark: SparkSession) -> Iterator[None]:
+    """Folders within a folder are listed by a few tasks for each core, not
+    by one task for each folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _csv_header(spark: SparkSession, path: str | list[str], sep: str, nested: bool) -> StructType | None:
+    """The columns that the first line names, or None without any line.
+
+    Without a schema the CSV reader takes every single file as a path of its
+    own to find them, which takes longer than reading many small files."""
+    lines = spark.read.option("recursiveFileLookup", str(nested).lower()).text(path)
+    first = lines.select("value").filter(F.trim("value") != "").first()
+    if first is None:
+        return None
+    line = spark.sparkContext.parallelize([first.value], 1)
+    return spark.read.option("header", "true").option("sep", sep).options(**_CSV_ROUND_TRIP).csv(line).schema
+
+
+def read_csv_text(spark: SparkSession, path: str | list[str], sep: str = ",", multiline: bool = False, nested: bool = False) -> DataFrame:
     """CSV with a header row, every column kept as text.  Fields map to the
     header's columns by position: surplus fields are ignored and missing
-    ones are null; an empty field is null."""
-    df = (spark.read.option("header", "true").option("sep", sep).option("mode", "PERMISSIVE")
-          .option("multiLine", str(multiline).lower()).options(**_CSV_ROUND_TRIP).csv(path))
-    return _strip_bom_names(df)
+    ones are null; an empty field is null.  With `nested` the files may lie in
+    folders within the folder."""
+    reader = (spark.read.option("header", "true").option("sep", sep).option("mode", "PERMISSIVE")
+              .option("recursiveFileLookup", str(nested).lower())
+              .option("multiLine", str(multiline).lower()).options(**_CSV_ROUND_TRIP))
+    with _quick_listing(spark):
+        header = None if multiline else _csv_header(spark, path, sep, nested)
+        return _strip_bom_names((reader.schema(header) if header else reader).csv(path))
 
 
-def read_csv_declared(spark: SparkSession, path: str | list[str], schema: StructType, sep: str = ",") -> DataFrame:
+def read_csv_declared(spark: SparkSession, path: str | list[str], schema: StructType, sep: str = ",", nested: bool = False) -> DataFrame:
     """CSV with a header row, read with a declared schema matched by position.
 
     Fields are read as text and converted here: an integer column accepts
     only an optionally signed run of digits (surrounding spaces allowed)
     within its type's range, anything else becomes null and the row stays.
-    Other types use Spark's own conversion, null on failure.
+    Other types use Spark's own conversion, null on failure.  With `nested`
+    the files may lie in folders within the folder.
     """
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = (spark.read.schema(as_text).option("header", "true").option("sep", sep)
-           .option("mode", "PERMISSIVE").options(**_CSV_ROUND_TRIP).csv(path))
+    with _quick_listing(spark):
+        raw = (spark.read.schema(as_text).option("header", "true").option("sep", sep)
+               .option("recursiveFileLookup", str(nested).lower())
+               .option("mode", "PERMISSIVE").options(**_CSV_ROUND_TRIP).csv(path))
     return convert_text_columns(raw, schema)
 
 

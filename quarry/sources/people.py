@@ -2,8 +2,9 @@
 (name, age, phone, birth year) with a header line, sometimes behind a
 byte-order mark, sometimes delivered twice.
 
-Readers take a folder of drop files; `bad_lines` and `quarantine` work on the
-raw lines (batch_id, line_no, line) so a loader can skip what does not fit.
+Readers take a folder of drop files, which may lie in folders of their own;
+`bad_lines` and `quarantine` work on the raw lines (batch_id, line_no, line)
+so a loader can skip what does not fit.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ SEP = ";"
 
 def read_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Drops read with the header's column names, every value as text."""
-    df = files.read_csv_text(spark, path, sep=SEP)
+    df = files.read_csv_text(spark, path, sep=SEP, nested=True)
     return df.select(*df.columns[:len(PERSON_COLUMNS)])
 
 
 def read_typed(spark: SparkSession, path: str | list[str], schema: StructType = PERSON_SCHEMA) -> DataFrame:
     """Drops read with a declared schema matched by position; an integer
     field that is not a whole number in range is null and the row stays."""
-    return files.read_csv_declared(spark, path, schema, sep=SEP)
+    return files.read_csv_declared(spark, path, schema, sep=SEP, nested=True)
 
 
 def drop_empty(df: DataFrame) -> DataFrame:

@@ -43,6 +43,19 @@ def test_typed_and_text_person_reads(spark, scratch_dir):
     assert people.drop_empty(people.read_typed(spark, folder)).count() == 6
 
 
+def test_drops_in_folders_of_their_own(spark, scratch_dir):
+    """One path is enough for any number of drops, and listing them takes no task for each."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, root = spark.conf.get(key), os.path.join(scratch_dir, "drops")
+    for k in range(40):
+        _write(os.path.join(root, "monthly", f"drop={k}"), "a.csv", DROP)
+    for read in (people.read_typed, people.read_text):
+        rows = read(spark, root)
+        assert rows.columns == ["Nombre", "Edad", "Telefono", "anio_nacimiento"] and rows.count() == 40 * 7
+        assert rows.filter("Nombre = 'Ana Ruiz'").count() == 40
+    assert spark.conf.get(key) == before
+
+
 def test_bad_lines(spark):
     lines = spark.createDataFrame(
         [(1, i, line) for i, line in enumerate(DROP.rstrip("\n").split("\n"))] + [(1, 1, "Ana Ruiz;30;5551234567;1994")],

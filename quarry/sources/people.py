@@ -127,17 +127,15 @@ def load_register(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame
 def merge_drops(spark: SparkSession, typed_paths: list[str], text_paths: list[str], out_dir: str) -> DataFrame:
     """Merge drops read with declared types and drops read as text.
 
-    Writes the all-text union once as comma-separated CSV with a header and
-    once as Parquet (both appended), keeps each side as its own Parquet
-    output, and returns those two Parquet outputs merged by position into
-    one all-text table.
+    Keeps each side as its own Parquet output, writes their all-text union
+    once as comma-separated CSV with a header and once as Parquet (all
+    appended), and returns the two sides merged by position into one all-text
+    table.  The drops, which may be very many small files, are read once.
     """
-    typed = read_typed(spark, typed_paths)
-    text = read_text(spark, text_paths)
-    union = merge_by_position(typed, text)
-    files.append_csv(union, f"{out_dir}/merged_csv", sep=",")
-    files.append_parquet(union, f"{out_dir}/merged_parquet")
+    typed, text = read_typed(spark, typed_paths), read_text(spark, text_paths)
     files.append_parquet(typed, f"{out_dir}/typed_parquet")
     files.append_parquet(text, f"{out_dir}/text_parquet")
-    return merge_by_position(files.read_parquet(spark, f"{out_dir}/typed_parquet"),
-                             files.read_parquet(spark, f"{out_dir}/text_parquet"))
+    union = merge_by_position(files.read_parquet(spark, f"{out_dir}/typed_parquet"), files.read_parquet(spark, f"{out_dir}/text_parquet"))
+    files.append_csv(union, f"{out_dir}/merged_csv", sep=",")
+    files.append_parquet(union, f"{out_dir}/merged_parquet")
+    return union

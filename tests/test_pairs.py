@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,23 @@ def test_blocks_and_slices_do_not_change_similar_movies(spark, sf_tiny):
     assert_same(rows, ratings.MOVIE_SIMILAR_SQL, sf_tiny)
 
 
+def test_two_blocks_pass_on_only_the_most_alike_movies():
+    """Busy and quiet users, and many ties: a block gives at most `top` rows for each movie."""
+    rng, size = np.random.default_rng(0), 40
+    r = np.where(rng.random((2, 300, size)) < np.where(np.arange(300) < 30, 0.9, 0.05)[:, None], rng.integers(1, 3, (2, 300, size)), 0).astype(float)
+    shared = ratings._SharedUsers(size)
+    for users in (slice(0, 100), slice(100, 300)):
+        shared.add([(*np.nonzero(side[users]), side[users][np.nonzero(side[users])]) for side in r])
+    got = {(s, m): [] for s in range(2) for m in range(size)}
+    for rows in shared.most_alike(3, alone=False):
+        for side, movie, other, similarity, n in zip(*rows):
+            got[side, movie].append((-similarity, other, n))
+    for (side, movie), found in got.items():
+        own, others = r[side][:, movie], r[1 - side]
+        every = [(-round(own @ o / math.sqrt((own @ own) * (o @ o)), 9), k, np.sum((own > 0) & (o > 0))) for k, o in enumerate(others.T)]
+        assert sorted(found) == sorted(e for e in every if e[2])[:3]
+
+
 def test_model_tuning_picks_the_lowest_error(spark, sf_tiny):
     rows = ratings.movie_model_tuning(spark, sf_tiny, values=(0.5, 0.05, 0.5)).orderBy("regularisation").collect()
     assert [r.regularisation for r in rows] == [0.05, 0.5] and rows[0].n_scored == rows[1].n_scored

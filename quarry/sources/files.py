@@ -163,6 +163,12 @@ def id_range(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(n)
 
 
+def evened(df: DataFrame) -> DataFrame:
+    """The same rows in partitions of a reasonable size.  Rows read from very
+    many small files would else be written as very many small files again."""
+    return df.hint("rebalance")
+
+
 def append_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Append as CSV part files with a header; a rerun adds the rows again."""
     (df.write.mode("append").option("header", "true").option("sep", sep)

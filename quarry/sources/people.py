@@ -133,8 +133,8 @@ def merge_drops(spark: SparkSession, typed_paths: list[str], text_paths: list[st
     table.  The drops, which may be very many small files, are read once.
     """
     typed, text = read_typed(spark, typed_paths), read_text(spark, text_paths)
-    files.append_parquet(typed, f"{out_dir}/typed_parquet")
-    files.append_parquet(text, f"{out_dir}/text_parquet")
+    files.append_parquet(files.evened(typed), f"{out_dir}/typed_parquet")
+    files.append_parquet(files.evened(text), f"{out_dir}/text_parquet")
     union = merge_by_position(files.read_parquet(spark, f"{out_dir}/typed_parquet"), files.read_parquet(spark, f"{out_dir}/text_parquet"))
     files.append_csv(union, f"{out_dir}/merged_csv", sep=",")
     files.append_parquet(union, f"{out_dir}/merged_parquet")

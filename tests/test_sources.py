@@ -56,6 +56,21 @@ def test_drops_in_folders_of_their_own(spark, scratch_dir):
     assert spark.conf.get(key) == before
 
 
+def test_many_small_drops_become_few_files(spark, scratch_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    before, root, out = spark.conf.get(key), os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "merged")
+    for k in range(40):
+        _write(os.path.join(root, "monthly"), f"{k}.csv", DROP)
+    # Every drop is a partition of its own.
+    spark.conf.set(key, "4m")
+    try:
+        assert people.merge_drops(spark, [root], [root], out).count() == 2 * 40 * 7
+    finally:
+        spark.conf.set(key, before)
+    for side in ("typed_parquet", "text_parquet"):
+        assert len([f for f in os.listdir(os.path.join(out, side)) if f.endswith(".parquet")]) < 10
+
+
 def test_bad_lines(spark):
     lines = spark.createDataFrame(
         [(1, i, line) for i, line in enumerate(DROP.rstrip("\n").split("\n"))] + [(1, 1, "Ana Ruiz;30;5551234567;1994")],

@@ -58,6 +58,34 @@ def test_model_tuning_picks_the_lowest_error(spark, sf_tiny):
     assert [r.best for r in rows] == [r.rmse == min(x.rmse for x in rows) for r in rows] and all(math.isfinite(r.rmse) for r in rows)
 
 
+def test_model_tuning_sends_factors_to_few_blocks(spark, sf_tiny, monkeypatch):
+    """Ten times the ratings don't mean more copies of each user's factors."""
+    made, als, count = [], ratings.ALS, 41_000_000
+
+    class Recorded(als):
+        def fit(self, rows):
+            made.append((self.getNumUserBlocks(), self.getNumItemBlocks()))
+            return super().fit(rows)
+
+    class Many:
+        """The small table, which says that it has `count` rows."""
+        def __init__(self, rows):
+            self.rows = rows
+
+        def __getattr__(self, name):
+            return getattr(self.rows, name)
+
+        def count(self):
+            return count
+
+    table = ratings.ratings
+    monkeypatch.setattr(ratings, "ALS", Recorded)
+    monkeypatch.setattr(ratings, "ratings", lambda *of: Many(table(*of)))
+    assert ratings.movie_model_tuning(spark, sf_tiny, values=(0.1,)).count() == 1
+    assert made == [(8, 8)] * 3
+    assert [ratings.tuning_blocks(n) for n in (0, 10**8, 10**9)] == [8, 8, 63]
+
+
 def test_tree_finds_categories_itself(spark, folder):
     got = {r.feature: r for r in passengers.survival_tree_categories(spark, folder).collect()}
     known = passengers.passengers(spark, folder).filter("Age is not null")
